@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import url_course_and_name
 from riverbed.operators import count_by, top_n_per_group, top_per_group_with_ties
+from riverbed.plans import reference_sql as R
 from riverbed.plans.common import load
 
 
@@ -70,3 +71,27 @@ def run_top_teacher_per_course(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_top_teachers_with_ties(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_teachers_with_ties(_urls(spark, base_dir))
+
+
+# --- reference SQL (DuckDB) used by the tests -----------------------------------
+
+_PARTS = R.jsplit("substr(line, strpos(line, '//') + 2)", "/")
+_COURSE_URLS = (f"(SELECT line_id, split_part(p[1], '.', 1) AS course, p[2] AS name FROM "
+                f"(SELECT line_id, line, {_PARTS} AS p FROM course_urls WHERE line IS NOT NULL "
+                f"AND contains(line, '/') AND contains(line, '//') AND contains(line, '.')) "
+                f"WHERE len(p) >= 2)")
+
+COURSE_URL_PARSE_SQL = f"SELECT line_id, course, name FROM {_COURSE_URLS}"
+
+COURSE_TEACHER_COUNTS_SQL = f"SELECT course, name, count(*) AS cnt FROM {_COURSE_URLS} GROUP BY ALL"
+
+TOP_TEACHER_SQL = (f"SELECT name, count(*) AS cnt FROM {_COURSE_URLS} GROUP BY name "
+                   f"ORDER BY cnt DESC, name LIMIT 1")
+
+TOP_TEACHER_PER_COURSE_SQL = (
+    f"SELECT course, name, cnt FROM (SELECT *, row_number() OVER (PARTITION BY course ORDER BY cnt DESC, name) AS rn "
+    f"FROM ({COURSE_TEACHER_COUNTS_SQL})) WHERE rn = 1")
+
+TOP_TEACHERS_WITH_TIES_SQL = (
+    f"SELECT course, cnt, name FROM (SELECT *, max(cnt) OVER (PARTITION BY course) AS m "
+    f"FROM ({COURSE_TEACHER_COUNTS_SQL})) WHERE cnt = m")

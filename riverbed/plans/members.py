@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions import json_integer, json_object_ok, json_string
+from riverbed.plans import reference_sql as R
 from riverbed.plans.common import load, split_outcomes
 from riverbed.session import scratch_path
 from riverbed.sinks import write_quarantine
@@ -56,3 +57,17 @@ def run_members_parse(spark: SparkSession, base_dir: str, quarantine: str | None
 
 def run_lowercase_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return lowercase_names(members(load(spark, base_dir, "member_json", ["payload"])))
+
+
+# --- reference SQL (DuckDB) used by the tests -----------------------------------
+
+_MEMBERS = (f"(SELECT record_id, {R.json_str('payload', '$.name')} AS name, "
+            f"{R.json_int('payload', '$.age')} AS age, {R.json_str('payload', '$.hobby')} AS hobby "
+            f"FROM member_json WHERE {R.json_object('payload')})")
+
+MEMBERS_PARSE_SQL = f"SELECT * FROM {_MEMBERS}"
+
+LOWERCASE_NAMES_SQL = f"SELECT name, lower(name) AS lwname FROM {_MEMBERS}"
+
+HOBBY_RANKING_SQL = (f"SELECT hobby, count(hobby) AS cnt FROM {_MEMBERS} WHERE age < 25 "
+                     f"GROUP BY hobby ORDER BY cnt DESC, hobby NULLS LAST")

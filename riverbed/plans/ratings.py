@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import finite_double, integer_of, piece, split_keep_inner
 from riverbed.operators import int_avg_by, top_k
+from riverbed.plans import reference_sql as R
 from riverbed.plans.common import load, materialize, split_outcomes
 from riverbed.session import scratch_path
 from riverbed.sinks import write_csv, write_quarantine
@@ -98,3 +99,27 @@ def run_item_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_user_int_mean_rating(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings = ratings_only(load(spark, base_dir, "rating_lines", ["line"]))
     return user_int_mean_rating(ratings)
+
+
+# --- reference SQL (DuckDB) used by the tests -----------------------------------
+
+def _ratings_sql() -> str:
+    p = R.jsplit_multi("line", "::")
+    return (f"(SELECT line_id, p[1] AS user_id, p[2] AS item_id, {R.number('p[3]')} AS rate, "
+            f"{R.integer('p[4]', 'BIGINT')} AS time, len(p) AS n FROM "
+            f"(SELECT line_id, line, {p} AS p FROM rating_lines WHERE line IS NOT NULL))")
+
+
+_WELL_FORMED = f"(SELECT * FROM {_ratings_sql()} WHERE n = 4 AND rate IS NOT NULL AND time IS NOT NULL)"
+
+RATINGS_PARSE_SQL = f"SELECT line_id, user_id, item_id, rate, time FROM {_WELL_FORMED}"
+
+ITEM_RATING_STATS_SQL = (f"SELECT item_id, count(*) AS cnt_num, avg(rate) AS score "
+                         f"FROM {_WELL_FORMED} GROUP BY item_id")
+
+TOP_RATED_SQL = (f"SELECT item_id, avg(rate) AS score, count(*) AS cnt_num FROM {_WELL_FORMED} "
+                 f"GROUP BY item_id HAVING count(*) > 2000 "
+                 f"ORDER BY score DESC, cnt_num DESC, item_id LIMIT 10")
+
+USER_INT_MEAN_RATING_SQL = (f"SELECT user_id, CAST(trunc(sum(rate) / count(*)) AS BIGINT) AS int_mean "
+                            f"FROM {_WELL_FORMED} GROUP BY user_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import MONTHS, first_field, parse_zoned_time, piece, split_keep_inner, utc_day
 from riverbed.operators import approx_distinct, approx_top_k
+from riverbed.plans import reference_sql as R
 from riverbed.plans.common import load, split_outcomes
 from riverbed.session import scratch_path
 from riverbed.sinks import write_quarantine
@@ -125,3 +126,41 @@ def run_daily_site_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_daily_unique_visitors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_unique_visitors_approx(load(spark, base_dir, "access_log", ["line"]))
+
+
+# --- reference SQL (DuckDB) used by the tests -----------------------------------
+
+_MONTH_ALT = "|".join(MONTHS)
+_LOG_RE = ("^([^ ]+) - - \\[([0-9]{2}/(" + _MONTH_ALT + ")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\\] "
+           "\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+) \"([^\"]*)\" \"([^\"]*)\"$")
+
+
+def _g(i: int) -> str:
+    return f"regexp_extract(line, '{_LOG_RE}', {i})"
+
+
+ACCESS_LOG_PARSE_SQL = (
+    f"SELECT * FROM (SELECT line_id, {_g(1)} AS visitor, "
+    f"try_strptime({_g(2)} || ' ' || {_g(4)}, '%d/%b/%Y:%H:%M:%S %z') AS ts, {_g(5)} AS method, "
+    f"{_g(6)} AS path, CAST({_g(8)} AS INTEGER) AS status, TRY_CAST({_g(9)} AS BIGINT) AS bytes, "
+    f"{_g(10)} AS referrer, {_g(11)} AS agent FROM access_log "
+    f"WHERE regexp_matches(line, '{_LOG_RE}')) WHERE ts IS NOT NULL AND bytes IS NOT NULL")
+
+SITE_TRAFFIC_SQL = (f"SELECT count(line) AS pv, count(DISTINCT {R.first_field('line')}) AS uv "
+                    f"FROM access_log")
+
+_REFERRERS = (f"(SELECT p[11] AS referrer FROM (SELECT {R.jsplit('line', ' ')} AS p FROM access_log "
+              f"WHERE line IS NOT NULL) WHERE len(p) > 10 AND length(p[11]) > 3)")
+
+TOP_REFERRERS_SQL = (f"SELECT referrer, count(*) AS cnt FROM {_REFERRERS} GROUP BY referrer "
+                     f"ORDER BY cnt DESC, referrer LIMIT 10")
+
+_DAILY = (
+    "(SELECT p[1] AS visitor, CAST(timezone('UTC', try_strptime(substr(p[4], 2) || ' ' || substr(p[5], 1, 5), "
+    "'%d/%b/%Y:%H:%M:%S %z')) AS DATE) AS day FROM "
+    "(SELECT string_split(line, ' ') AS p FROM access_log WHERE line IS NOT NULL) "
+    "WHERE regexp_full_match(p[4], '\\[[0-9]{2}/(" + _MONTH_ALT + ")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "AND regexp_full_match(p[5], '[+-][0-9]{4}\\]'))")
+
+DAILY_SITE_TRAFFIC_SQL = (f"SELECT day, count(*) AS pv, count(DISTINCT visitor) AS uv FROM {_DAILY} "
+                          f"WHERE day IS NOT NULL GROUP BY day")
