@@ -63,7 +63,8 @@ def run_lowercase_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _MEMBERS = (f"(SELECT record_id, {R.json_str('payload', '$.name')} AS name, "
             f"{R.json_int('payload', '$.age')} AS age, {R.json_str('payload', '$.hobby')} AS hobby "
-            f"FROM member_json WHERE {R.json_object('payload')})")
+            f"FROM (SELECT record_id, {R.valid_json('payload')} AS payload FROM member_json) "
+            f"WHERE {R.json_object('payload')})")
 
 MEMBERS_PARSE_SQL = f"SELECT * FROM {_MEMBERS}"
 

@@ -54,6 +54,11 @@ def integer(expr: str, type_: str = "INTEGER") -> str:
             f"THEN TRY_CAST({expr} AS {type_}) END)")
 
 
+def valid_json(expr: str) -> str:
+    """``expr`` when it is valid JSON, else NULL (so JSON functions never see bad input)."""
+    return f"(CASE WHEN coalesce(json_valid({expr}), false) THEN {expr} END)"
+
+
 def json_object(expr: str) -> str:
     """True when ``expr`` is one JSON object."""
     return f"(coalesce(json_valid({expr}) AND json_type({expr}) = 'OBJECT', false))"

@@ -131,20 +131,16 @@ def run_daily_unique_visitors_approx(spark: SparkSession, base_dir: str) -> Data
 # --- reference SQL (DuckDB) used by the tests -----------------------------------
 
 _MONTH_ALT = "|".join(MONTHS)
-_LOG_RE = ("^([^ ]+) - - \\[([0-9]{2}/(" + _MONTH_ALT + ")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\\] "
+_LOG_RE = ("^([^ ]+) - - \\[([0-9]{2}/(?:" + _MONTH_ALT + ")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\\] "
            "\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+) \"([^\"]*)\" \"([^\"]*)\"$")
-
-
-def _g(i: int) -> str:
-    return f"regexp_extract(line, '{_LOG_RE}', {i})"
-
+_LOG_FIELDS = "['visitor', 'time', 'zone', 'method', 'path', 'protocol', 'status', 'bytes', 'referrer', 'agent']"
 
 ACCESS_LOG_PARSE_SQL = (
-    f"SELECT * FROM (SELECT line_id, {_g(1)} AS visitor, "
-    f"try_strptime({_g(2)} || ' ' || {_g(4)}, '%d/%b/%Y:%H:%M:%S %z') AS ts, {_g(5)} AS method, "
-    f"{_g(6)} AS path, CAST({_g(8)} AS INTEGER) AS status, TRY_CAST({_g(9)} AS BIGINT) AS bytes, "
-    f"{_g(10)} AS referrer, {_g(11)} AS agent FROM access_log "
-    f"WHERE regexp_matches(line, '{_LOG_RE}')) WHERE ts IS NOT NULL AND bytes IS NOT NULL")
+    "SELECT * FROM (SELECT line_id, m.visitor, "
+    "try_strptime(m.time || ' ' || m.zone, '%d/%b/%Y:%H:%M:%S %z') AS ts, m.method, m.path, "
+    "CAST(m.status AS INTEGER) AS status, TRY_CAST(m.bytes AS BIGINT) AS bytes, m.referrer, m.agent "
+    f"FROM (SELECT line_id, regexp_extract(line, '{_LOG_RE}', {_LOG_FIELDS}) AS m FROM access_log "
+    f"WHERE regexp_matches(line, '{_LOG_RE}'))) WHERE ts IS NOT NULL AND bytes IS NOT NULL")
 
 SITE_TRAFFIC_SQL = (f"SELECT count(line) AS pv, count(DISTINCT {R.first_field('line')}) AS uv "
                     f"FROM access_log")
