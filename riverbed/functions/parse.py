@@ -76,9 +76,13 @@ def format_time(epoch_millis) -> Column:
 
 
 def ipv4_to_long(text) -> Column:
-    """``a*2^24 + b*2^16 + c*2^8 + d`` for exactly four octets 0..255, else null."""
+    """``a*2^24 + b*2^16 + c*2^8 + d`` for exactly four octets 0..255, else null.
+
+    The shape is checked by one regex match; the octets come from one split.
+    """
     text = _col(text)
-    octets = [F.regexp_extract(text, IPV4_SHAPE, i).try_cast("long") for i in range(1, 5)]
+    parts = F.split(text, r"\.", -1)
+    octets = [F.get(parts, F.lit(i)).try_cast("long") for i in range(4)]
     valid = text.rlike(IPV4_SHAPE)
     for o in octets:
         valid = valid & (o <= 255)

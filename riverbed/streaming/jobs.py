@@ -80,19 +80,34 @@ def hot_word_per_window(window_counts: DataFrame) -> DataFrame:
                     F.col("_b.word").alias("word"), F.col("_b.cnt").alias("cnt")))
 
 
-def timed_words_stream(records: DataFrame, *, dedup_within: str | None = None) -> DataFrame:
-    """(event_time, word) rows of the ``timed_words`` topic, each record once."""
-    recs = distinct_records(topic(records, TIMED_WORDS_TOPIC), within=dedup_within)
-    ok, event_time, words = timed_word_fields(utf8_value())
-    return (recs.select(ok.alias("ok"), event_time.alias("event_time"), words.alias("_w"))
-            .where("ok").select("event_time", F.explode("_w").alias("word")))
-
+def timed_words_stream(records: DataFrame, *, watermark: str | None = None) -> DataFrame:
+    """(event_time, word) rows of the ``timed_words`` topic, each record once.
 
-def sliding_word_counts_stream(words: DataFrame, size: str = "3 seconds", slide: str = "2 seconds",
-                               watermark: str | None = None) -> DataFrame:
-    """Counts per sliding event-time window ``[start, start + size)`` and word."""
+    With ``watermark`` the copies are removed after the event-time watermark
+    is set, keyed by record and event time, so the removal state is dropped
+    once the watermark passes and records later than the watermark are dropped.
+    """
+    ok, event_time, words = timed_word_fields(utf8_value())
+    key = ["topic", "partition", "offset"]
     if watermark:
-        words = words.withWatermark("event_time", watermark)
+        parsed = (topic(records, TIMED_WORDS_TOPIC)
+                  .select(*key, ok.alias("ok"), event_time.alias("event_time"), words.alias("_w"))
+                  .where("ok").withWatermark("event_time", watermark)
+                  .dropDuplicates(key + ["event_time"]))
+    else:
+        parsed = (distinct_records(topic(records, TIMED_WORDS_TOPIC))
+                  .select(ok.alias("ok"), event_time.alias("event_time"), words.alias("_w"))
+                  .where("ok"))
+    return parsed.select("event_time", F.explode("_w").alias("word"))
+
+
+def sliding_word_counts_stream(words: DataFrame, size: str = "3 seconds",
+                               slide: str = "2 seconds") -> DataFrame:
+    """Counts per sliding event-time window ``[start, start + size)`` and word.
+
+    Windows are finalised by a watermark set on ``words`` (see
+    :func:`timed_words_stream`); without one, every window stays open.
+    """
     return (words.groupBy(F.window("event_time", size, slide).alias("window"), "word")
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(F.col("window.start").alias("window_start"),
@@ -235,8 +250,8 @@ def run_stream_windowed_word_count(spark: SparkSession, base_dir: str) -> DataFr
 def run_stream_windowed_word_count_watermark(spark: SparkSession, base_dir: str,
                                              watermark: str = "5 minutes") -> DataFrame:
     run = StreamRun.fresh(spark, "windowed-word-count-watermark")
-    words = timed_words_stream(table_stream(spark, base_dir, "topic_records"))
-    run_append(sliding_word_counts_stream(words, watermark=watermark), run)
+    words = timed_words_stream(table_stream(spark, base_dir, "topic_records"), watermark=watermark)
+    run_append(sliding_word_counts_stream(words), run)
     return appended(spark, run, "window_start timestamp, window_end timestamp, word string, cnt long")
 
 
