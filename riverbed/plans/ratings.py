@@ -26,27 +26,37 @@ RATING_COLUMNS = ["line_id", "user_id", "item_id", "rate", "time"]
 def rating_fields(line: Column) -> dict[str, Column]:
     """Typed fields of one rating line and its well-formedness flag ``ok``."""
     parts = split_keep_inner(line, "::")
+    return _fields_of(parts, line.isNotNull())
+
+
+def _fields_of(parts: Column, present: Column) -> dict[str, Column]:
     rate = finite_double(piece(parts, 2))
     time = integer_of(piece(parts, 3), "long")
-    ok = F.coalesce(line.isNotNull() & (F.size(parts) == 4)
-                    & rate.isNotNull() & time.isNotNull(), F.lit(False))
+    ok = F.coalesce(present & (F.size(parts) == 4) & rate.isNotNull() & time.isNotNull(),
+                    F.lit(False))
     return {"user_id": piece(parts, 0), "item_id": piece(parts, 1), "rate": rate,
             "time": time, "ok": ok}
 
 
+def _split_once(lines: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """The ``::`` split of every line, computed once in a projection of its own."""
+    return lines.select(*keep, F.col(line), split_keep_inner(F.col(line), "::").alias("_p"))
+
+
 def parse_ratings(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """(ratings, rejected): typed rows of well-formed lines, and the other lines."""
-    f = rating_fields(F.col(line))
     keep = [c for c in lines.columns if c != line]
-    staged = lines.select(*keep, F.col(line), *[v.alias(k) for k, v in f.items()])
+    f = _fields_of(F.col("_p"), F.col(line).isNotNull())
+    staged = _split_once(lines, line, keep).select(
+        *keep, F.col(line), *[v.alias(k) for k, v in f.items()])
     good = keep + ["user_id", "item_id", "rate", "time"]
     return split_outcomes(staged, "ok", good, keep + [line])
 
 
 def ratings_only(lines: DataFrame, line: str = "line") -> DataFrame:
     """Well-formed ratings (user_id, item_id, rate, time); other lines dropped."""
-    f = rating_fields(F.col(line))
-    return (lines.select(*[v.alias(k) for k, v in f.items()])
+    f = _fields_of(F.col("_p"), F.col(line).isNotNull())
+    return (_split_once(lines, line, []).select(*[v.alias(k) for k, v in f.items()])
             .where("ok").select("user_id", "item_id", "rate", "time"))
 
 

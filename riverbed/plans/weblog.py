@@ -29,22 +29,31 @@ ACCESS_COLUMNS = ["line_id", "visitor", "ts", "method", "path", "status", "bytes
 
 
 def parse_access_log(log: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
-    """(requests, rejected) for combined-format lines."""
+    """(requests, rejected) for combined-format lines.
+
+    One regex pass rewrites a matching line into its ten fields joined by
+    U+0001 and one split takes them apart, in a projection of its own so the
+    fields are computed once per line.  Only a line whose fields hold that
+    character falls back to extracting each field with its own regex pass.
+    """
     c = F.col(line)
+    keep = [x for x in log.columns if x != line]
+    joined = F.regexp_replace(c, COMBINED_LOG, "\u0001".join(f"${i}" for i in range(1, 11)))
+    split_once = log.select(*keep, c, c.rlike(COMBINED_LOG).alias("_shape"),
+                            F.split(joined, "\u0001", -1).alias("_f"))
+    fields = F.col("_f")
 
     def g(i):
-        return F.regexp_extract(c, COMBINED_LOG, i)
-
-    ts = parse_zoned_time(g(2), g(3))
-    bytes_ = g(8).try_cast("long")
-    keep = [x for x in log.columns if x != line]
-    staged = log.select(
-        *keep, c,
-        g(1).alias("visitor"), ts.alias("ts"), g(4).alias("method"), g(5).alias("path"),
-        g(7).try_cast("int").alias("status"), bytes_.alias("bytes"),
-        g(9).alias("referrer"), g(10).alias("agent"),
-        F.coalesce(c.rlike(COMBINED_LOG) & ts.isNotNull() & bytes_.isNotNull(),
-                   F.lit(False)).alias("ok"))
+        return F.when(F.size(fields) == 10, F.get(fields, F.lit(i - 1))).otherwise(
+            F.regexp_extract(c, COMBINED_LOG, i))
+
+    typed = split_once.select(
+        *keep, c, "_shape",
+        g(1).alias("visitor"), parse_zoned_time(g(2), g(3)).alias("ts"), g(4).alias("method"),
+        g(5).alias("path"), g(7).try_cast("int").alias("status"), g(8).try_cast("long").alias("bytes"),
+        g(9).alias("referrer"), g(10).alias("agent"))
+    staged = typed.withColumn("ok", F.coalesce(
+        F.col("_shape") & F.col("ts").isNotNull() & F.col("bytes").isNotNull(), F.lit(False)))
     good = keep + [x for x in ACCESS_COLUMNS if x not in keep]
     return split_outcomes(staged, "ok", good, keep + [line])
 
