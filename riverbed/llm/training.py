@@ -38,6 +38,6 @@ def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     """The factor on ``scores`` under which unseen labels are likeliest."""
     if not len(labels):
         return 1.0
-    factors = np.geomspace(0.05, 20, 61)
+    factors = np.geomspace(0.05, 3, 61)
     losses = [-np.log(softmax(scores * f)[np.arange(len(labels)), labels] + 1e-12).mean() for f in factors]
     return float(factors[int(np.argmin(losses))])

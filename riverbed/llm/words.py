@@ -29,6 +29,7 @@ def byte_table(separators: Sequence[int]) -> bytes:
     return bytes(table)
 
 
+_WORDS = (np.arange(256) != 32).astype(np.uint8)
 #: Words are what ASCII white space separates.
 SPACED = byte_table([32, *range(9, 14)])
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
@@ -51,17 +52,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end byte of every space-separated word."""
+def token_spans(data: bytes, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every run of bytes of one kind; bytes of kind 0 separate them."""
     codes = np.frombuffer(data, np.uint8)
-    inside = np.zeros(len(codes) + 2, np.int8)
-    np.not_equal(codes, 32, out=inside[1:-1].view(bool))
-    edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
+    of = np.zeros(len(codes) + 2, np.uint8)
+    kinds.take(codes, out=of[1:-1], mode="clip")
+    edges = np.flatnonzero(of[1:] != of[:-1])
+    starts = edges[of[edges + 1] != 0]
+    ends = edges[of[edges] != 0]
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes + np.uint64(1)) * _powers_of(_BASE, len(codes)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(codes) + 1)[starts])
-    return hashes, starts, ends
+    return mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(codes) + 1)[starts]), starts, ends
 
 
 def hashed_words(texts: Sequence[str | None], table: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -84,7 +85,7 @@ def hashed_words(texts: Sequence[str | None], table: bytes) -> Iterator[tuple[np
 
 
 def _hashed(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    hashes, starts, _ = word_spans(b" ".join(group))
+    hashes, starts, _ = token_spans(b" ".join(group), _WORDS)
     offsets = np.cumsum([0, *(len(data) + 1 for data in group)])
     return hashes, np.searchsorted(starts, offsets)
 
