@@ -45,6 +45,11 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base and of its inverse."""
+    return _powers_of(_BASE, n), _powers_of(_INVERSE, n)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     values = values ^ (values >> np.uint64(32))
