@@ -73,24 +73,20 @@ def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low, high = docs.agg(F.min(order).cast("double"), F.max(order).cast("double")).first()
     width = max(1.0, ((high or 0.0) - (low or 0.0)) / ranges)
-    salt = -1 - F.pmod(F.xxhash64(*columns), F.lit(ranges)).cast("int")
-    ranged = docs.withColumn("_range", F.coalesce(
-        F.floor((F.col(order).cast("double") - (low or 0.0)) / width).cast("int"), salt))
-    firsts = (ranged.where(F.col(order).isNotNull()).groupBy("_range").agg(F.min(order).alias("_first")))
+    place = F.floor((F.col(order).cast("double") - (low or 0.0)) / width).cast("int")
+    firsts = docs.where(F.col(order).isNotNull()).groupBy(place.alias("_range")).agg(F.min(order).alias("_first"))
     before = Window.orderBy("_range")  # a row per range, so never more than a few per partition
     ends = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     firsts = firsts.select("_first", F.coalesce(
         F.lag("_range").over(before), F.max("_range").over(ends)).alias("_before"))
-    copies = F.array(F.struct(F.col("_range").alias("to"), F.lit(False).alias("copy")))
-    copies = F.when(F.col("_before").isNull(), copies).otherwise(F.concat(
-        copies, F.array(F.struct(F.col("_before").alias("to"), F.lit(True).alias("copy")))))
-    placed = (ranged.join(F.broadcast(firsts), F.col(order) == F.col("_first"), "left")
-              .withColumn("_place", F.explode(copies)))
-    following = Window.partitionBy("_place.to").orderBy("_place.copy", order, *columns)
-    for column in columns:
-        value = F.lead(column).over(following)
-        placed = placed.withColumn(f"next_{column}", F.when(F.col(order).isNotNull(), value))
-    return placed.where("not _place.copy").select(*docs.columns, *(f"next_{c}" for c in columns))
+    salt = -1 - F.pmod(F.xxhash64(columns[0]), F.lit(ranges)).cast("int")
+    own = F.struct(F.coalesce(place, salt).alias("_to"), F.lit(False).alias("_copy"))
+    copy = F.when(F.col("_before").isNotNull(), F.struct(F.col("_before").alias("_to"), F.lit(True).alias("_copy")))
+    placed = (docs.join(F.broadcast(firsts), F.col(order) == F.col("_first"), "left")
+              .select(*docs.columns, F.inline(F.array_compact(F.array(own, copy)))))
+    following = Window.partitionBy("_to").orderBy("_copy", order, columns[0])
+    values = {f"next_{c}": F.when(F.col(order).isNotNull(), F.lead(c).over(following)) for c in columns}
+    return placed.withColumns(values).where("not _copy").drop("_to", "_copy")
 
 
 def edit_likeness(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
