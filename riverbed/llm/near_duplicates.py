@@ -65,7 +65,7 @@ def _features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for hashes, bounds in hashed_words(texts, SPACED):
             for shingles in shingle_sets(hashes, bounds, SHINGLE_WORDS):
                 rows.append((len(shingles), _content(shingles), _posts(signature(shingles)))
-                            if len(shingles) else (0, None, None))
+                            if len(shingles) else (0, 0, None))
         yield pd.DataFrame(rows, columns=["size", "content", "posts"])
 
 
@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     all 21 lists in one case of 20,000, a closer one far less often.
     """
     found = checkpointed(docs.select(F.col(doc_id).alias("id"), F.pandas_udf(_features, FEATURES)(text).alias("f"))
-                         .select("id", "f.*"))
+                         .select("id", "f.size", F.when(F.col("f.size") > 0, F.col("f.content")).alias("content"), "f.posts"))
     posts = found.where("size > 0").select(F.explode("posts").alias("post"), "content")
     lists = (posts.groupBy("post").agg(F.min("content").alias("first"), F.max("content").alias("last"))
              .where("first != last"))
