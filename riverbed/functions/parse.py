@@ -14,11 +14,11 @@ from riverbed.functions.text import _col, split_keep_inner, strip_control
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  NaN and Infinity are not numbers here.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A decimal integer: optional sign, digits (leading zeros allowed).
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 # A dotted IPv4 address: exactly four groups of one to three decimal digits.
-IPV4_SHAPE = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+IPV4_SHAPE = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 # English month abbreviations, in calendar order, as used in access logs.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
           "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -112,13 +112,18 @@ def url_course_and_name(line) -> tuple[Column, Column, Column]:
 # --- JSON -----------------------------------------------------------------
 
 def json_object_ok(text) -> Column:
-    """True when ``text`` is exactly one JSON object (no trailing content)."""
+    """True when ``text`` is exactly one JSON object (no trailing content).
+
+    An object that repeats a key has no single value for it and isn't accepted.
+    """
     text = _col(text)
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     stripped = strip_control(text)
     return F.coalesce(
         stripped.startswith("{") & stripped.endswith("}")
-        & (F.json_array_length(wrapped) == 1),
+        & (F.json_array_length(wrapped) == 1)
+        # strict syntax; as a value, so that nothing can follow the object
+        & F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull(),
         F.lit(False))
 
 

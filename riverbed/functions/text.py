@@ -24,7 +24,7 @@ def _col(c) -> Column:
 
 def strip_control(c) -> Column:
     """Remove characters U+0000..U+0020 from both ends (``F.trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), rf"^{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+$", "")
+    return F.regexp_replace(_col(c), rf"^{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+\z", "")
 
 
 def strip_chars(c, pattern: str) -> Column:
@@ -56,7 +56,7 @@ def split_keep_inner(c, sep: str, *, regex: bool = False) -> Column:
     pattern = sep if regex else re.escape(sep)
     if regex or len(sep) == 1:
         run = pattern if regex else f"(?:{pattern})+"
-        cut = F.regexp_replace(c, f"(?:{run})$", "")
+        cut = F.regexp_replace(c, rf"(?:{run})\z", "")
         return (F.when(c == "", F.array(F.lit("")))
                 .when(cut == "", F.array().cast("array<string>"))
                 .otherwise(F.split(cut, pattern, -1)))

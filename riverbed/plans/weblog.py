@@ -23,7 +23,7 @@ _MONTH = "(?:" + "|".join(MONTHS) + ")"
 # address - - [dd/Mon/yyyy:HH:mm:ss +hhmm] "METHOD path protocol" status bytes "referrer" "agent"
 COMBINED_LOG = (
     r'^([^ ]+) - - \[([0-9]{2}/' + _MONTH + r'/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\] '
-    r'"([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+) "([^"]*)" "([^"]*)"$')
+    r'"([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+) "([^"]*)" "([^"]*)"\z')
 ACCESS_COLUMNS = ["line_id", "visitor", "ts", "method", "path", "status", "bytes",
                   "referrer", "agent"]
 
@@ -88,8 +88,8 @@ def daily_visits(log: DataFrame, line: str = "line") -> DataFrame:
     """(day, visitor) of every line whose bracketed time and zone parse."""
     parts = F.split(F.col(line), " ", -1)
     time_piece, zone_piece = piece(parts, 3), piece(parts, 4)
-    time_ok = time_piece.rlike(r"^\[[0-9]{2}/" + _MONTH + r"/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    zone_ok = zone_piece.rlike(r"^[+-][0-9]{4}\]$")
+    time_ok = time_piece.rlike(r"^\[[0-9]{2}/" + _MONTH + r"/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    zone_ok = zone_piece.rlike(r"^[+-][0-9]{4}\]\z")
     ts = parse_zoned_time(F.substr(time_piece, F.lit(2)), F.substr(zone_piece, F.lit(1), F.lit(5)))
     return (log.where(F.col(line).isNotNull())
             .select(piece(parts, 0).alias("visitor"),

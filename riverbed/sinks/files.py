@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def write_pairs_text(df: DataFrame, path: str, key: str, value: str) -> None:
-    """Write ``key,value`` text lines, one per row, from the executors."""
-    (df.select(F.concat_ws(",", F.coalesce(F.col(key), F.lit("")),
-                           F.col(value).cast("string")).alias("value"))
+    """Write a ``(key,value)`` text line per row, from the executors; nulls are left empty."""
+    written = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (key, value)]
+    (df.select(F.concat(F.lit("("), written[0], F.lit(","), written[1], F.lit(")")).alias("value"))
      .write.mode("overwrite").text(path))
 
 

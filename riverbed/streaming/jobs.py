@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import first_field, piece, split_keep_inner, strip_control
 from riverbed.functions import exact_decimal, integer_of, finite_double
-from riverbed.operators import approx_distinct, range_lookup
+from riverbed.operators import approx_distinct
 from riverbed.plans import devices as devices_plan
 from riverbed.plans import geoip, members as members_plan, orders as orders_plan
 from riverbed.plans import ratings as ratings_plan
@@ -39,7 +39,7 @@ from riverbed.streaming.runner import (
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
-                 files_per_trigger: int | None = 1) -> DataFrame:
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``base_dir`` read as a stream of its rows."""
     path = os.path.join(base_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
@@ -204,12 +204,15 @@ def device_stats_stream(payloads: DataFrame, threshold: float = 10) -> DataFrame
     return devices_plan.strong_device_stats(devices_plan.devices(payloads), threshold)
 
 
-def ip_hotspots_stream(hit_lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Running hits per coordinate pair; the static ranges are joined to each batch."""
-    hits = geoip.parse_http_hits(hit_lines)
-    located = range_lookup(hits, ranges.select("lo", "hi", "longitude", "latitude"), "ip_num",
-                           payload=["longitude", "latitude"])
-    return located.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("cnt"))
+def ip_hotspots_stream(hit_lines: DataFrame) -> DataFrame:
+    """Running hits per address, to be located once per trigger by ``located_hits``."""
+    return geoip.parse_http_hits(hit_lines).groupBy("ip_num").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def located_hits(per_address: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Hits per coordinate pair from hits per address."""
+    located = geoip.locate_counts(per_address, ranges)
+    return located.groupBy("longitude", "latitude").agg(F.sum("_n").alias("cnt"))
 
 
 # --- jobs over a folder of tables --------------------------------------------------------
@@ -328,5 +331,6 @@ def run_stream_device_stats(spark: SparkSession, base_dir: str, threshold: float
 def run_stream_ip_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     run = StreamRun.fresh(spark, "ip-hotspots")
     hits = table_stream(spark, base_dir, "http_hits").select("line")
-    run_snapshot(ip_hotspots_stream(hits, geoip.load_ranges(spark, base_dir)), run)
+    ranges = geoip.load_ranges(spark, base_dir)
+    run_snapshot(ip_hotspots_stream(hits), run, publish=lambda counts: located_hits(counts, ranges))
     return latest_snapshot(spark, run, "longitude string, latitude string, cnt long")
