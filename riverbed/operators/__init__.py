@@ -9,10 +9,11 @@ from riverbed.operators.ranking import (
     top_n_per_group,
     top_per_group_with_ties,
 )
+from riverbed.operators.sessions import sessionize
 from riverbed.operators.sketches import approx_distinct, approx_top_k
 
 __all__ = [
     "approx_distinct", "approx_top_k", "bucket_ranges", "count_by", "int_avg_by",
-    "most_frequent_by", "range_lookup", "top_k", "top_n_per_group",
+    "most_frequent_by", "range_lookup", "sessionize", "top_k", "top_n_per_group",
     "top_per_group_with_ties",
 ]

@@ -9,11 +9,11 @@ and the approximate forms keep a fixed-size sketch per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions import MONTHS, first_field, parse_zoned_time, piece, split_keep_inner, utc_day
-from riverbed.operators import approx_distinct, approx_top_k
+from riverbed.operators import approx_distinct, approx_top_k, sessionize
 from riverbed.plans import reference_sql as R
 from riverbed.plans.common import load, split_outcomes
 from riverbed.session import scratch_path
@@ -84,16 +84,20 @@ def top_referrers_approx(log: DataFrame, line: str = "line", k: int = 10) -> Dat
     return approx_top_k(referrers(log, line), "referrer", k)
 
 
-def daily_visits(log: DataFrame, line: str = "line") -> DataFrame:
-    """(day, visitor) of every line whose bracketed time and zone parse."""
-    parts = F.split(F.col(line), " ", -1)
+def request_time(parts: Column) -> Column:
+    """Instant of a space-split line's bracketed time and zone, null where either is malformed."""
     time_piece, zone_piece = piece(parts, 3), piece(parts, 4)
     time_ok = time_piece.rlike(r"^\[[0-9]{2}/" + _MONTH + r"/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     zone_ok = zone_piece.rlike(r"^[+-][0-9]{4}\]\z")
     ts = parse_zoned_time(F.substr(time_piece, F.lit(2)), F.substr(zone_piece, F.lit(1), F.lit(5)))
+    return F.when(time_ok & zone_ok, ts)
+
+
+def daily_visits(log: DataFrame, line: str = "line") -> DataFrame:
+    """(day, visitor) of every line whose bracketed time and zone parse."""
+    parts = F.split(F.col(line), " ", -1)
     return (log.where(F.col(line).isNotNull())
-            .select(piece(parts, 0).alias("visitor"),
-                    F.when(time_ok & zone_ok, utc_day(ts)).alias("day"))
+            .select(piece(parts, 0).alias("visitor"), utc_day(request_time(parts)).alias("day"))
             .where(F.col("day").isNotNull()))
 
 
@@ -109,6 +113,32 @@ def daily_unique_visitors_approx(log: DataFrame, line: str = "line") -> DataFram
         F.count(F.lit(1)).alias("pv"), approx_distinct(F.col("visitor")).alias("uv_approx"))
 
 
+def visitor_sessions(log: DataFrame, line: str = "line", gap: int = 1800) -> DataFrame:
+    """Visits: each visitor's requests up to a silence of more than ``gap`` seconds.
+
+    The entry page is the path of the first request, the smallest ``line_id``
+    deciding between equal times.
+    """
+    parts = split_keep_inner(F.col(line), " ")
+    requests = (log.where(F.col(line).isNotNull())
+                .select("line_id", piece(parts, 0).alias("visitor"), request_time(parts).alias("ts"),
+                        piece(parts, 6).alias("page"))
+                .where(F.col("ts").isNotNull()))
+    visits = sessionize(requests, "visitor", "ts", gap, F.struct("ts", "line_id", "page"))
+    return visits.select("visitor", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
+                         F.col("events").alias("views"), F.col("first.page").alias("entry_page"))
+
+
+def windowed_referrers(log: DataFrame, line: str = "line") -> DataFrame:
+    """Lines per referrer (longer than 3 characters) and UTC hour of the request time."""
+    parts = split_keep_inner(F.col(line), " ")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(request_time(parts)) / 3600) * 3600)
+    return (log.where(F.col(line).isNotNull())
+            .select(hour.alias("hour_start"), piece(parts, 10).alias("referrer"))
+            .where((F.length("referrer") > 3) & F.col("hour_start").isNotNull())
+            .groupBy("hour_start", "referrer").agg(F.count(F.lit(1)).alias("cnt")))
+
+
 # --- jobs over a folder of tables -------------------------------------------
 
 def run_access_log_parse(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -137,6 +167,14 @@ def run_daily_unique_visitors_approx(spark: SparkSession, base_dir: str) -> Data
     return daily_unique_visitors_approx(load(spark, base_dir, "access_log", ["line"]))
 
 
+def run_visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return visitor_sessions(load(spark, base_dir, "access_log", ["line_id", "line"]))
+
+
+def run_windowed_referrers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return windowed_referrers(load(spark, base_dir, "access_log", ["line"]))
+
+
 # --- reference SQL (DuckDB) used by the tests -----------------------------------
 
 _MONTH_ALT = "|".join(MONTHS)
@@ -169,3 +207,22 @@ _DAILY = (
 
 DAILY_SITE_TRAFFIC_SQL = (f"SELECT day, count(*) AS pv, count(DISTINCT visitor) AS uv FROM {_DAILY} "
                           f"WHERE day IS NOT NULL GROUP BY day")
+
+_TIMED = (
+    "(SELECT * FROM (SELECT line_id, p, try_strptime(substr(p[4], 2) || ' ' || substr(p[5], 1, 5), "
+    f"'%d/%b/%Y:%H:%M:%S %z') AS ts FROM (SELECT line_id, {R.jsplit('line', ' ')} AS p FROM access_log "
+    "WHERE line IS NOT NULL) WHERE regexp_full_match(p[4], '\\[[0-9]{2}/(" + _MONTH_ALT
+    + ")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}') AND regexp_full_match(p[5], '[+-][0-9]{4}\\]')) "
+    "WHERE ts IS NOT NULL)")
+
+VISITOR_SESSIONS_SQL = (
+    "SELECT visitor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS views, "
+    "first(page ORDER BY ts, line_id) AS entry_page FROM "
+    "(SELECT *, sum(opens) OVER (PARTITION BY visitor ORDER BY ts, line_id ROWS UNBOUNDED PRECEDING) AS n FROM "
+    "(SELECT line_id, p[1] AS visitor, p[7] AS page, ts, CASE WHEN epoch(ts) - epoch(lag(ts) OVER "
+    f"(PARTITION BY p[1] ORDER BY ts, line_id)) <= 1800 THEN 0 ELSE 1 END AS opens FROM {_TIMED})) "
+    "GROUP BY visitor, n")
+
+WINDOWED_REFERRERS_SQL = (
+    "SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, p[11] AS referrer, count(*) AS cnt "
+    f"FROM {_TIMED} WHERE len(p) > 10 AND length(p[11]) > 3 GROUP BY ALL")

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions import first_field, piece, split_keep_inner, strip_control
-from riverbed.functions import exact_decimal, integer_of, finite_double
+from riverbed.functions import exact_decimal, finite_double
 from riverbed.operators import approx_distinct
 from riverbed.plans import devices as devices_plan
 from riverbed.plans import geoip, members as members_plan, orders as orders_plan
@@ -26,7 +26,7 @@ from riverbed.plans import weblog
 from riverbed.plans.records import TIMED_WORDS_TOPIC, timed_word_fields
 from riverbed.plans.text import tokens
 from riverbed.sources.files import stream_table
-from riverbed.sources.records import distinct_records, topic, utf8_value
+from riverbed.sources.records import RECORD_KEY, distinct_records, topic, utf8_value
 from riverbed.streaming.runner import (
     StreamRun,
     all_batches,
@@ -80,6 +80,17 @@ def hot_word_per_window(window_counts: DataFrame) -> DataFrame:
                     F.col("_b.word").alias("word"), F.col("_b.cnt").alias("cnt")))
 
 
+def closed_hot_words_stream(lines: DataFrame, line: str = "line", time: str = "arrived_at",
+                            size: str = "4 seconds", delay: str = "4 seconds") -> DataFrame:
+    """The commonest word of every window, once a line ``delay`` past the window has arrived.
+
+    State holds open windows only.
+    """
+    counts = windowed_token_counts_stream(lines.where(F.col(line).isNotNull()), line, time, size, watermark=delay)
+    timed = counts.select(F.window_time("window").alias("_at"), "word", "cnt")
+    return hot_word_per_window(timed.withColumn("window", F.window("_at", size)))
+
+
 def timed_words_stream(records: DataFrame, *, watermark: str | None = None) -> DataFrame:
     """(event_time, word) rows of the ``timed_words`` topic, each record once.
 
@@ -156,26 +167,47 @@ def approx_traffic_stream(log: DataFrame, line: str = "line") -> DataFrame:
 
 # --- orders -------------------------------------------------------------------------
 
+def _csv_orders(records: DataFrame, province: Column, exact: Column, amount: Column, ok: Column,
+                dedup_within: str | None) -> DataFrame:
+    """Valid CSV orders, each record once; only numbers and keys are shuffled for that."""
+    orders = topic(records, orders_plan.CSV_TOPIC).select(
+        *RECORD_KEY, "ts", province.alias("province"), exact.alias("exact"), amount.alias("amount"), ok.alias("ok"))
+    return distinct_records(orders.where("ok").drop("ok"), within=dedup_within)
+
+
 def province_revenue_stream(records: DataFrame, *, dedup_within: str | None = None) -> DataFrame:
     """Running exact revenue per province written as text, untrimmed."""
-    recs = distinct_records(topic(records, orders_plan.CSV_TOPIC), within=dedup_within)
-    value = utf8_value()
-    shape_ok = F.size(split_keep_inner(strip_control(value), ",")) == 3
-    parts = split_keep_inner(value, ",")
-    amount = exact_decimal(piece(parts, 2))
-    kept = (recs.select(shape_ok.alias("_ok"), piece(parts, 1).alias("province"),
-                        amount.alias("amount"), finite_double(piece(parts, 2)).alias("_num"))
-            .where(F.col("_ok") & F.col("_num").isNotNull()))
-    return kept.groupBy("province").agg(orders_plan.cents(F.sum("amount")).alias("total"))
+    parts = split_keep_inner(utf8_value(), ",")
+    amount = finite_double(piece(parts, 2))
+    ok = (F.size(split_keep_inner(strip_control(utf8_value()), ",")) == 3) & amount.isNotNull()
+    orders = _csv_orders(records, piece(parts, 1), exact_decimal(piece(parts, 2)), amount, ok, dedup_within)
+    return (orders.groupBy("province").agg(*orders_plan.money_sums())
+            .select("province", orders_plan.money_total().alias("total")))
+
+
+def _integer_province_orders(records: DataFrame, dedup_within: str | None) -> DataFrame:
+    f = orders_plan.csv_order_fields(utf8_value())
+    return _csv_orders(records, f["province"], f["amount_exact"], f["amount"], f["ok"], dedup_within)
 
 
 def province_revenue_int_stream(records: DataFrame, *, dedup_within: str | None = None) -> DataFrame:
     """Running exact revenue per integer province of well-formed CSV orders."""
-    recs = distinct_records(topic(records, orders_plan.CSV_TOPIC), within=dedup_within)
-    f = orders_plan.csv_order_fields(utf8_value())
-    kept = recs.select(f["ok"].alias("ok"), f["province"].alias("province"),
-                       f["amount_exact"].alias("amount")).where("ok")
-    return kept.groupBy("province").agg(orders_plan.cents(F.sum("amount")).alias("total"))
+    return (_integer_province_orders(records, dedup_within).groupBy("province").agg(*orders_plan.money_sums())
+            .select("province", orders_plan.money_total().alias("total")))
+
+
+def revenue_per_batch_stream(records: DataFrame, seconds: int = 5, *, dedup_within: str | None = None) -> DataFrame:
+    """Revenue per province and ``seconds``-long batch of record time, named by the batch's end."""
+    return (_integer_province_orders(records, dedup_within)
+            .groupBy(F.window("ts", f"{seconds} seconds").alias("window"), "province")
+            .agg(*orders_plan.money_sums()))
+
+
+def publish_revenue_history(batches: DataFrame) -> DataFrame:
+    """Each province's total up to and including every batch that brought it orders."""
+    so_far = Window.partitionBy("province").orderBy("window").rowsBetween(Window.unboundedPreceding, 0)
+    total = orders_plan.money_total(F.sum("_exact").over(so_far), F.sum("_large").over(so_far))
+    return batches.select(F.col("window.end").alias("batch_time"), "province", total.alias("total"))
 
 
 def publish_above(above: int = 10):
@@ -216,16 +248,19 @@ def located_hits(per_address: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 # --- jobs over a folder of tables --------------------------------------------------------
+#
+# ``earlier`` names the checkpoint and output of a stopped run, which then goes on
+# with the input that it hasn't read.
 
-def run_stream_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "running-word-count")
+def run_stream_running_word_count(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "running-word-count")
     agg = running_word_count_stream(table_stream(spark, base_dir, "text_lines"))
     run_snapshot(agg, run)
     return latest_snapshot(spark, run, "word string, cnt long")
 
 
-def run_stream_batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "batch-word-count")
+def run_stream_batch_word_count(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "batch-word-count")
     lines = table_stream(spark, base_dir, "text_lines").select("arrived_at", "line")
     run_per_batch(lines, run, batch_word_counts)
     parts = all_batches(spark, run, "batch_time timestamp, word string, cnt long")
@@ -233,16 +268,23 @@ def run_stream_batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame
     return parts.groupBy("batch_time", "word").agg(F.sum("cnt").alias("cnt"))
 
 
-def run_stream_hot_word(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "hot-word")
+def run_stream_hot_word(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "hot-word")
     counts = windowed_token_counts_stream(table_stream(spark, base_dir, "text_lines"))
     run_snapshot(counts, run, publish=hot_word_per_window)
     return latest_snapshot(
         spark, run, "window_start timestamp, window_end timestamp, word string, cnt long")
 
 
-def run_stream_windowed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "windowed-word-count")
+def run_stream_hot_word_watermark(spark: SparkSession, base_dir: str, delay: str = "4 seconds", *,
+                                  earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "hot-word-watermark")
+    run_append(closed_hot_words_stream(table_stream(spark, base_dir, "text_lines"), delay=delay), run)
+    return appended(spark, run, "window_start timestamp, window_end timestamp, word string, cnt long")
+
+
+def run_stream_windowed_word_count(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "windowed-word-count")
     counts = sliding_word_counts_stream(timed_words_stream(table_stream(spark, base_dir, "topic_records")))
     run_snapshot(counts, run, publish=lambda df: df.orderBy("window_start", "word"))
     return latest_snapshot(
@@ -251,85 +293,92 @@ def run_stream_windowed_word_count(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def run_stream_windowed_word_count_watermark(spark: SparkSession, base_dir: str,
-                                             watermark: str = "5 minutes") -> DataFrame:
-    run = StreamRun.fresh(spark, "windowed-word-count-watermark")
+                                             watermark: str = "5 minutes", *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "windowed-word-count-watermark")
     words = timed_words_stream(table_stream(spark, base_dir, "topic_records"), watermark=watermark)
     run_append(sliding_word_counts_stream(words), run)
     return appended(spark, run, "window_start timestamp, window_end timestamp, word string, cnt long")
 
 
 def run_stream_rating_leaderboard(spark: SparkSession, base_dir: str, min_count: int = 2000,
-                                  k: int = 10) -> DataFrame:
-    run = StreamRun.fresh(spark, "rating-leaderboard")
+                                  k: int = 10, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "rating-leaderboard")
     stats = leaderboard_stream(table_stream(spark, base_dir, "rating_lines"))
     run_snapshot(stats, run, publish=publish_leaderboard(min_count, k))
     return latest_snapshot(spark, run, "item_id string, score double, cnt_num long").orderBy(
         *ratings_plan.leaderboard_order())
 
 
-def run_stream_top_referrers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    run = StreamRun.fresh(spark, "top-referrers")
+def run_stream_top_referrers(spark: SparkSession, base_dir: str, k: int = 10, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "top-referrers")
     counts = referrer_counts_stream(table_stream(spark, base_dir, "access_log"))
     run_snapshot(counts, run, publish=publish_top("referrer", k))
     return latest_snapshot(spark, run, "referrer string, cnt long").orderBy(
         F.col("cnt").desc(), F.col("referrer").asc())
 
 
-def run_stream_site_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "site-traffic")
+def run_stream_site_traffic(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "site-traffic")
     run_snapshot(visitor_counts_stream(table_stream(spark, base_dir, "access_log")), run,
                  publish=publish_traffic)
     return latest_snapshot(spark, run, "pv long, uv long")
 
 
-def run_stream_unique_visitors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "unique-visitors-approx")
+def run_stream_unique_visitors_approx(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "unique-visitors-approx")
     run_snapshot(approx_traffic_stream(table_stream(spark, base_dir, "access_log")), run)
     return latest_snapshot(spark, run, "pv long, uv_approx long")
 
 
-def run_stream_province_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "province-revenue")
+def run_stream_province_revenue(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "province-revenue")
     run_snapshot(province_revenue_stream(table_stream(spark, base_dir, "topic_records")), run)
     return latest_snapshot(spark, run, "province string, total double")
 
 
 def run_province_revenue_above_from(spark: SparkSession, records: DataFrame, above: int = 10,
-                                    trigger: str | None = None) -> DataFrame:
+                                    trigger: str | None = None, *, earlier: StreamRun | None = None) -> DataFrame:
     """Run the integer-province revenue job on a (rate-limited) record stream."""
-    run = StreamRun.fresh(spark, "province-revenue-above")
+    run = earlier or StreamRun.fresh(spark, "province-revenue-above")
     run_snapshot(province_revenue_int_stream(records), run, publish=publish_above(above),
                  trigger=trigger)
     return latest_snapshot(spark, run, "province int, total double")
 
 
-def run_stream_province_revenue_above(spark: SparkSession, base_dir: str, above: int = 10) -> DataFrame:
+def run_stream_province_revenue_above(spark: SparkSession, base_dir: str, above: int = 10, *, earlier: StreamRun | None = None) -> DataFrame:
     return run_province_revenue_above_from(
-        spark, table_stream(spark, base_dir, "topic_records"), above)
+        spark, table_stream(spark, base_dir, "topic_records"), above, earlier=earlier)
+
+
+def run_stream_revenue_history(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "revenue-history")
+    run_snapshot(revenue_per_batch_stream(table_stream(spark, base_dir, "topic_records")), run,
+                 publish=publish_revenue_history)
+    return latest_snapshot(spark, run, "batch_time timestamp, province int, total double")
 
 
-def run_stream_order_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "order-filter")
+def run_stream_order_filter(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "order-filter")
     run_append(order_filter_stream(table_stream(spark, base_dir, "topic_records")), run)
     return appended(spark, run, "key string, value string")
 
 
-def run_stream_hobby_ranking(spark: SparkSession, base_dir: str, below: int = 25) -> DataFrame:
-    run = StreamRun.fresh(spark, "hobby-ranking")
+def run_stream_hobby_ranking(spark: SparkSession, base_dir: str, below: int = 25, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "hobby-ranking")
     payloads = table_stream(spark, base_dir, "member_json").select("payload")
     run_snapshot(hobby_ranking_stream(payloads, below), run, publish=publish_hobby_ranking)
     return latest_snapshot(spark, run, "hobby string, cnt long").orderBy(*members_plan.hobby_order())
 
 
-def run_stream_device_stats(spark: SparkSession, base_dir: str, threshold: float = 10) -> DataFrame:
-    run = StreamRun.fresh(spark, "device-stats")
+def run_stream_device_stats(spark: SparkSession, base_dir: str, threshold: float = 10, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "device-stats")
     payloads = table_stream(spark, base_dir, "device_json").select("payload")
     run_snapshot(device_stats_stream(payloads, threshold), run)
     return latest_snapshot(spark, run, "device_type string, cnt long, avg_signal double")
 
 
-def run_stream_ip_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = StreamRun.fresh(spark, "ip-hotspots")
+def run_stream_ip_hotspots(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    run = earlier or StreamRun.fresh(spark, "ip-hotspots")
     hits = table_stream(spark, base_dir, "http_hits").select("line")
     ranges = geoip.load_ranges(spark, base_dir)
     run_snapshot(ip_hotspots_stream(hits), run, publish=lambda counts: located_hits(counts, ranges))

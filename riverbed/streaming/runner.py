@@ -58,15 +58,20 @@ def _finish(query, wait: bool):
 
 def run_snapshot(stream: DataFrame, run: StreamRun, *, mode: str = "complete",
                  publish: Callable[[DataFrame], DataFrame] | None = None,
-                 trigger: str | None = None, wait: bool = True):
+                 reused: bool = False, trigger: str | None = None, wait: bool = True):
     """Run a running aggregate and write its published view after every trigger.
 
     ``publish`` turns the trigger's rows (the whole state in complete mode)
-    into the view to store, for example a top-k or a filter.
+    into the view to store, for example a top-k or a filter.  Set ``reused`` if
+    it also runs jobs of its own on them, so that they are computed once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if reused:
+            batch.persist()
         view = publish(batch) if publish else batch
         view.write.mode("overwrite").parquet(os.path.join(run.output, f"batch={batch_id}"))
+        if reused:
+            batch.unpersist()
 
     writer = (stream.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", run.checkpoint))
@@ -84,10 +89,13 @@ def run_per_batch(stream: DataFrame, run: StreamRun, transform: Callable[[DataFr
     def write(batch: DataFrame, batch_id: int) -> None:
         if skip_empty and batch.isEmpty():
             return
+        if after is not None:
+            batch.persist()
         transform(batch).write.mode("overwrite").parquet(
             os.path.join(run.output, f"batch={batch_id}"))
         if after is not None:
             after(batch, batch_id)
+            batch.unpersist()
 
     writer = (stream.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", run.checkpoint))
@@ -102,6 +110,10 @@ def run_append(stream: DataFrame, run: StreamRun, *, trigger: str | None = None,
 
 
 def _batch_folders(spark: SparkSession, output: str) -> list[tuple[int, str]]:
+    """Folders of completed triggers, by trigger; one whose write was cut short has no success marker.
+
+    Relies on ``mapreduce.fileoutputcommitter.marksuccessfuljobs``, which is on by default.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(output)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -110,7 +122,8 @@ def _batch_folders(spark: SparkSession, output: str) -> list[tuple[int, str]]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
+        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("batch=") and fs.exists(marker):
             out.append((int(name[len("batch="):]), status.getPath().toString()))
     return sorted(out)
 
@@ -125,9 +138,10 @@ def latest_snapshot(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
 
 def all_batches(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
     """Every per-batch result, with its trigger id in ``batch``."""
-    if not _batch_folders(spark, run.output):
+    folders = [path for _, path in _batch_folders(spark, run.output)]
+    if not folders:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
-    return spark.read.schema(schema).parquet(run.output).withColumn("batch", F.col("batch").cast("long"))
+    return spark.read.schema(schema).option("basePath", run.output).parquet(*folders).withColumn("batch", F.col("batch").cast("long"))
 
 
 def appended(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
