@@ -21,13 +21,22 @@ class Kind(NamedTuple):
     least: int = 1
 
 
+#: A key from its first line to its last.  If the last line is missing, the key
+#: ends with its lines of base64; without any below it, the first line is all.
+#: Repeats are possessive, which keeps long keys off the regex engine's stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?=[\s\S]{0,300}?[A-Za-z0-9+/]{16})[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+(?:(?:\\[nrt]|[\s\"'>#*,;]){1,40}+[A-Za-z0-9+/]{20,}+={0,2}+)++"
+    r"(?:(?:\\[nrt]|[\s\"'>#*,;]){1,40}+[A-Za-z0-9+/]{1,19}+={0,2}+(?=[\r\n\"'\\]|$))?+)?+")
+
 #: In the order in which spans with the same start are listed.
 KINDS = (
     Kind("assign", ("passw", "secret", "token", "apikey", "api_key"),
          r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Kind("access", ("akia",), r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", (), r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    Kind("private_key", ("private key-----",), r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Kind("private_key", ("private key-----",), PRIVATE_KEY),
     Kind("code_host", ("ghp_", "gho_", "ghs_", "ghu_", "ghr_"), r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Kind("chat", ("xox",), r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Kind("web_token", ("eyj",), r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),

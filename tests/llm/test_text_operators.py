@@ -224,6 +224,20 @@ def test_widely_copied_secrets_stay(spark):
     assert report[3] == (1, 1) and report[0] == (0, 1) and report[None] == (None, None)
 
 
+def test_private_keys_are_masked_whole(spark):
+    # made-up keys: random base64 below the usual first line
+    rng = random.Random(3)
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    bodies = ["\n".join("".join(rng.choices("ABCxyz0189+/", k=64)) for _ in range(n)) for n in (25, 25, 25, 25, 25, 2_000)]
+    keys = [f"{head}\n{body}\nQ0x=\n{end}" for body in bodies]
+    keys += [keys[0].replace("\n", "\\n"), f"{head}\n{bodies[1]}\nQ0x="]
+    rows = [(i, f"before {key}\nafter it", f"owner{i}") for i, key in enumerate(keys)]
+    rows.append((len(keys), f"a file that starts with {head} holds a key", "owner0"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = [r.text for r in secrets.mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == ["before [secret]\nafter it"] * len(keys) + ["a file that starts with [secret] holds a key"]
+
+
 def test_licenses(spark):
     texts = {
         "Under the MIT license, under the mit LICENSE! Apache License, Version 2.0": (3, 0, 8, ["apache-2", "mit"]),
