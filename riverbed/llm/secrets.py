@@ -40,7 +40,7 @@ KINDS = (
     Kind("code_host", ("ghp_", "gho_", "ghs_", "ghu_", "ghr_"), r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Kind("chat", ("xox",), r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Kind("web_token", ("eyj",), r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Kind("url_login", ("://",), r"[a-z][a-z0-9+]{1,14}://[^\s/:@]{1,64}:([^\s/:@]{1,64})@", 1),
+    Kind("url_login", ("://",), r"[a-z][a-z0-9+]{1,14}://[^\s/:@]*+:([^\s/:@]++)@", 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
 #: A value that so many owners publish is a copied example, not one owner's credential.

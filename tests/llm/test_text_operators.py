@@ -238,6 +238,14 @@ def test_private_keys_are_masked_whole(spark):
     assert masked == ["before [secret]\nafter it"] * len(keys) + ["a file that starts with [secret] holds a key"]
 
 
+def test_logins_in_urls_of_any_length(spark):
+    # made-up logins
+    token = "github_pat_" + "1aB2" * 21
+    texts = [f"git clone https://me:{token}@host/x", "redis://:pass-word@host:1", f"ftp://{'u' * 70}:abc@host", "http://host:80/a@b"]
+    masked = [r.text for r in secrets.mask_secrets(table(spark, texts)).orderBy("doc_id").collect()]
+    assert masked == ["git clone https://me:[secret]@host/x", "redis://:[secret]@host:1", f"ftp://{'u' * 70}:[secret]@host", texts[3]]
+
+
 def test_licenses(spark):
     texts = {
         "Under the MIT license, under the mit LICENSE! Apache License, Version 2.0": (3, 0, 8, ["apache-2", "mit"]),
