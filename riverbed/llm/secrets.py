@@ -12,13 +12,18 @@ from riverbed.session import table_path
 
 
 class Kind(NamedTuple):
-    """A form of credential: texts without any of ``hints`` (in lower case) can't hold one."""
+    """A form of credential: texts without any of ``hints`` (in lower case) can't hold one.
+
+    Its value is a group of the pattern, with ``after`` characters behind it,
+    and counts from a length of ``least``.
+    """
 
     name: str
     hints: tuple[str, ...]
     pattern: str
     group: int = 0
     least: int = 1
+    after: int = 0
 
 
 #: A key from its first line to its last.  If the last line is missing, the key
@@ -40,13 +45,15 @@ KINDS = (
     Kind("code_host", ("ghp_", "gho_", "ghs_", "ghu_", "ghr_"), r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Kind("chat", ("xox",), r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Kind("web_token", ("eyj",), r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Kind("url_login", ("://",), r"[a-z][a-z0-9+]{1,14}://[^\s/:@]*+:([^\s/:@]++)@", 1),
+    Kind("url_login", ("://",), r"[a-z][a-z0-9+]{1,14}://[^\s/:@]*+:([^\s/:@]++)@", 1, after=1),
 )
 BASE_KINDS = ("assign", "access", "hex")
 #: A value that so many owners publish is a copied example, not one owner's credential.
 WIDE_OWNERS = 5
+#: Letters and digits in turns: a value with such a run is no ordinary word, wherever it stands.
+UNMISTAKABLE = r"(?=[A-Za-z]*+[0-9]++[A-Za-z]++[0-9])[A-Za-z0-9]{12}"
 
-SPANS = "array<struct<start: int, place: int, stop: int, kind: string, value: string>>"
+SPANS = "array<struct<start: int, place: int, stop: int, kind: string, value: string, value_at: int>>"
 
 
 def _spans(kind: Kind, place: int, text: str, lower: str) -> Column:
@@ -60,7 +67,8 @@ def _spans(kind: Kind, place: int, text: str, lower: str) -> Column:
         stop = at + F.length(pair["match"])
         value = F.regexp_extract(pair["match"], kind.pattern, kind.group) if kind.group else pair["match"]
         span = F.struct(at.alias("start"), F.lit(place).alias("place"), stop.alias("stop"),
-                        F.lit(kind.name).alias("kind"), value.alias("value"))
+                        F.lit(kind.name).alias("kind"), value.alias("value"),
+                        (stop - kind.after - F.length(value)).alias("value_at"))
         return F.struct(stop.alias("at"), F.when(F.length(value) >= kind.least, F.concat(
             state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
@@ -76,7 +84,8 @@ def secret_spans(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     """Add every span of a text that looks like a credential, in order.
 
     Matches of one kind don't overlap and are taken from the left; those of
-    different kinds may.  Places count characters from 0, the stop excluded.
+    different kinds may.  Places count characters from 0, the stop excluded;
+    ``value_at`` is where the credential itself starts.
     A null text has no spans.  ``into`` is replaced if the table has it.
     """
     lowered = docs.withColumns({"_text": F.coalesce(F.col(text), F.lit("")), "_lower": F.lower(F.coalesce(text, F.lit("")))})
@@ -131,23 +140,41 @@ def secret_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", o
         *(F.when(F.col("id").isNotNull(), F.coalesce(c, F.lit(0))).alias(c) for c in ("n_live", "n_copied")))
 
 
+def _masked(text: str, spans: Column, mask: str) -> Column:
+    """The text with ``mask`` in place of the value of each span; values that overlap share one."""
+    places = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["value_at"].alias("start"), (s["value_at"] + F.length(s["value"])).alias("stop"))))
+
+    def add(state: Column, place: Column) -> Column:
+        gap = F.substr(F.col(text), state["at"] + 1, place["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], place["stop"]).alias("at"), F.when(
+            place["start"] >= state["at"], F.concat(state["text"], gap, F.lit(mask))).otherwise(state["text"]).alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(places, start, add, lambda state: F.concat(state["text"], F.substr(F.col(text), state["at"] + 1)))
+
+
 def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source",
                  mask: str = "[secret]") -> DataFrame:
     """Replace credentials that look live by ``mask``; copied examples and all other text stay.
 
-    All rows and columns stay.  In rows without an id every credential is masked.
+    A credential is masked where it was found.  If it can't be an ordinary word
+    it is masked wherever else the text repeats it, too.  All rows and columns
+    stay.  In rows without an id every credential is masked.
     """
     judged = _judged(_found(docs, doc_id, text, owner)).where(F.size("live") > 0).select(
         F.col("id").alias("_id"), F.col("live").alias("_live"))
     marked = docs.join(judged, F.col(doc_id) == F.col("_id"), "left")
     # spans are looked for again only where something is to be masked
     suspect = F.when(F.col("_live").isNotNull() | F.col(doc_id).isNull(), F.col(text))
-    spans = secret_spans(marked.withColumn("_suspect", suspect), "_suspect", "_secrets")
-    values = F.array_distinct(F.transform(F.filter("_secrets", lambda s: F.col("_live").isNull() | F.array_contains(
-        "_live", F.sha2(s["value"], 256))), lambda s: s["value"]))
+    spans = secret_spans(marked.withColumn("_suspect", suspect), "_suspect", "_secrets").withColumn(
+        "_secrets", F.filter("_secrets", lambda s: F.col("_live").isNull() | F.array_contains(
+            "_live", F.sha2(s["value"], 256))))
+    values = F.array_distinct(F.transform(F.filter("_secrets", lambda s: s["value"].rlike(UNMISTAKABLE)), lambda s: s["value"]))
     longest_first = F.reverse(F.array_sort(F.transform(values, lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-    masked = F.aggregate(longest_first, F.col(text), lambda so_far, value: F.replace(so_far, value["v"], F.lit(mask)))
-    return spans.withColumn(text, masked).select(docs.columns)
+    masked = F.aggregate(longest_first, _masked(text, F.col("_secrets"), mask),
+                         lambda so_far, value: F.replace(so_far, value["v"], F.lit(mask)))
+    return spans.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(F.col(text))).select(docs.columns)
 
 
 def run_secret_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -246,6 +246,18 @@ def test_logins_in_urls_of_any_length(spark):
     assert masked == ["git clone https://me:[secret]@host/x", "redis://:[secret]@host:1", f"ftp://{'u' * 70}:[secret]@host", texts[3]]
 
 
+def test_only_the_credential_itself_is_masked(spark):
+    # made-up credentials, some of them plain words
+    key = "k3Jd82Hfq0Zm41"
+    texts = ["😀 password: string; a string, two strings; secret: always", f"token={key} and again {key}, x{key}",
+             f'token = "{"ab12" * 8}" end', "http://string:string@string secret=abcdef", "nothing", None]
+    docs = table(spark, texts)
+    masked = [r.text for r in secrets.mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == ["😀 password: [secret]; a string, two strings; secret: [secret]",
+                      "token=[secret] and again [secret], x[secret]", 'token = "[secret]" end',
+                      "http://string:[secret]@string secret=[secret]", "nothing", None]
+
+
 def test_licenses(spark):
     texts = {
         "Under the MIT license, under the mit LICENSE! Apache License, Version 2.0": (3, 0, 8, ["apache-2", "mit"]),
