@@ -18,8 +18,12 @@ SUBWORDS, BUCKETS, SIZE = (2, 3), 1 << 14, 16
 #: Labelled texts that a model is fitted on, at most.
 TRAINING_ROWS = 4_000
 EPOCHS, RATE = 12, 0.5
-#: Share of known-language texts that the rejection threshold may turn away.
+#: Share of known-language texts of each length that may be turned away as unlike their language.
 REJECTED_SHARE = 0.0005
+#: Lengths in characters for which that is calibrated, and the passages taken for each.
+LENGTHS, PASSAGES = (8, 16, 32, 64, 128, 256, 512, 1024, 4096), 2_000
+#: How much less usual a text may be than the passages: a few hundred texts don't show the rarest ones.
+MARGIN = 0.5
 UNKNOWN = "und"
 #: Bytes whose subwords are counted at once.
 BLOCK_BYTES = 1 << 14
@@ -49,35 +53,46 @@ class LanguageModel:
     """Class scores of every embedding, and the calibration of their mean.
 
     The softmax layer is linear, so the score of an averaged embedding is the
-    average of its subwords' scores; the product of both layers is kept.
+    average of its subwords' scores; the product of both layers is kept.  Next
+    to the scores stand the logarithms of how common the embedding is in each
+    language: their mean tells a language's own texts from those of a language
+    that was never learned, which a softmax can't.  ``least`` is the least mean
+    that is accepted, by the logarithm of the number of subwords (``sizes``).
     """
 
     languages: list[str]
     scores: np.ndarray
-    least: float
+    sizes: np.ndarray
+    least: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, probability, and whether it is high enough to be trusted."""
-        if not text or not any(map(str.isalpha, text)) or not self.languages:
-            return UNKNOWN, 0.0, False
-        total, count = np.zeros(len(self.languages), np.float32), 0
+    def measure(self, text: str) -> tuple[int, float, float, int]:
+        """Number of the likeliest language, its probability, how usual the text is in it, and its subwords."""
+        total, count = np.zeros(self.scores.shape[1], np.float64), 0
         for found in subwords(text):
             total += _ONES[:len(found)] @ self.scores.take(found, axis=0, mode="clip")
             count += len(found)
-        chances = softmax(total / count)
+        scores, usual = np.split(total / count, 2)
+        chances = softmax(scores)
         best = int(np.argmax(chances))
-        return self.languages[best], float(chances[best]), bool(chances[best] >= self.least)
+        return best, float(chances[best]), float(usual[best]), count
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, probability, and whether the text is like those of that language."""
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
+            return UNKNOWN, 0.0, False
+        best, chance, usual, count = self.measure(text)
+        return self.languages[best], chance, bool(usual >= np.interp(np.log(count), self.sizes, self.least))
 
 
 def fit_language_model(texts: Sequence[str], languages: Sequence[str], seed: int = 7) -> LanguageModel:
     """Fit embeddings and softmax by stochastic gradient descent.
 
     A fifth of the texts is kept back to set the temperature of the
-    probabilities and the least one at which a text is accepted.
+    probabilities and how usual a text must be to be accepted.
     """
     names = sorted(set(languages))
     if not names:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 1.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(1), np.zeros(1))
     rng = np.random.default_rng(seed)
     labels = np.searchsorted(names, languages)
     order = rng.permutation(len(labels))
@@ -98,10 +113,31 @@ def fit_language_model(texts: Sequence[str], languages: Sequence[str], seed: int
     scores = embeddings @ layer
     tuned = np.array([shares @ scores[places] for places, shares in (found[at] for at in tuning)]).reshape(-1, len(names))
     factor = temperature(tuned, labels[tuning])
-    chances = softmax(tuned * factor)
-    right = np.sort(chances.max(axis=1)[chances.argmax(axis=1) == labels[tuning]])
-    least = float(right[int(len(right) * REJECTED_SHARE)]) * 0.5 if len(right) else 0.0
-    return LanguageModel(names, scores * np.float32(factor), max(least, 1.0001 / len(names)) if len(names) > 1 else 0.0)
+    common = np.full((BUCKETS, len(names)), 0.5)
+    for at in training:
+        places, shares = found[at]
+        common[places, labels[at]] += shares * min(len(texts[at]), LENGTHS[-1])
+    usual = np.log(common / common.sum(axis=0)).astype(np.float32)
+    model = LanguageModel(names, np.hstack([scores * np.float32(factor), usual]), np.zeros(1), np.full(1, -np.inf))
+    model.sizes, model.least = _calibrated(model, [texts[at] for at in tuning], rng)
+    return model
+
+
+def _calibrated(model: LanguageModel, texts: Sequence[str], rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """How usual a text of each length must be, with the logarithms of those lengths in subwords."""
+    sizes, least = [], []
+    for length in LENGTHS:
+        long_enough = [text for text in texts if len(text) >= length]
+        passages = [text for text in texts if length // 2 <= len(text) < length]
+        for at in rng.integers(len(long_enough), size=PASSAGES) if long_enough else ():
+            start = rng.integers(len(long_enough[at]) - length + 1)
+            passages.append(long_enough[at][start:start + length])
+        measured = [model.measure(passage)[2:] for passage in passages if any(map(str.isalpha, passage))]
+        if measured:
+            usual, counts = np.array(measured).T
+            sizes.append(np.log(np.median(counts)))
+            least.append(np.sort(usual)[int(len(usual) * REJECTED_SHARE)] - MARGIN)
+    return (np.array(sizes), np.array(least)) if sizes else (np.zeros(1), np.full(1, -np.inf))
 
 
 def _shares(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +153,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     ``into`` (replaced if the table has it) holds ``code``, ``score`` and
     ``accepted``.  A null text, or one without letters, is ``und`` with score 0
     and not accepted; so is everything under a model without languages.  A
-    text that is less like its best language than nearly all known texts are
-    keeps that language but isn't accepted.
+    text that is less like its best language than nearly all known passages of
+    its length are keeps that language but isn't accepted: it is noise, or in a
+    language that the model doesn't know.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 

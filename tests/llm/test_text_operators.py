@@ -154,6 +154,18 @@ def test_unknown_languages(spark):
     assert nobody.predict("text") == ("und", 0.0, False)
 
 
+def test_languages_that_were_not_learned(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text", "lang")
+    model = languages.learned_languages(docs.where("lang != 'es'"))
+    found = languages.identify_languages(docs, model).select("lang", F.length("text").alias("n"), "language.accepted").toPandas()
+    known = found.lang != "es"
+    assert found.accepted[known].mean() >= 0.999 and found.accepted[known & (found.n < 60)].mean() >= 0.98
+    assert found.accepted[~known & (found.n >= 400)].mean() <= 0.05
+    rng = random.Random(2)
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=200)) for _ in range(20)]
+    assert not any(model.predict(text)[2] for text in [*noise, "Сегодня хорошая погода, и мы идём гулять"])
+
+
 def test_quality_on_texts_left_out(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "quality")
