@@ -25,13 +25,19 @@ class License(NamedTuple):
     keyword: str
 
 
+def _gnu(names: str, version: str) -> str:
+    """A GNU license of one version, which standard headers put behind the publisher or before the name."""
+    published = r"(?: as published by the free software foundation(?: either)?)?"
+    return rf"(?:(?:{names}){published}(?: version| v)? ?{version}|version {version} of the (?:{names}))"
+
+
 #: Names are patterns over lower-case words with one space between them.
 LICENSES = (
     License("0bsd", r"(?:0bsd|zero clause bsd)", "bsd"),
     License("afl-3", r"academic free license(?: version| v)? ?3(?: 0)?", "academic"),
-    License("agpl-3", r"(?:gnu affero general public license|agpl)(?: version| v)? ?3(?: 0)?", "a"),
+    License("agpl-3", _gnu("gnu affero general public license|agpl", "3(?: 0)?"), "a"),
     License("apache-1", r"apache(?: software)? license(?: version)? 1(?: [01])?", "apache"),
-    License("apache-2", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", "apache"),
+    License("apache-2", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?", "apache"),
     License("artistic-2", r"artistic license(?: version)? 2(?: 0)?", "artistic"),
     License("bsd-2", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", "bsd"),
     License("bsd-3", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", "bsd"),
@@ -52,11 +58,11 @@ LICENSES = (
     License("epl-2", r"(?:eclipse public license|epl)(?: version| v)? ?2(?: 0)?", "e"),
     License("eupl-1", r"(?:european union public licen[cs]e|eupl)", "eu"),
     License("gfdl", r"(?:gnu free documentation license|gfdl)", "g"),
-    License("gpl-2", r"(?:gnu general public license|gnu gpl|gpl)(?: version| v)? ?2(?: 0)?", "g"),
-    License("gpl-3", r"(?:gnu general public license|gnu gpl|gpl)(?: version| v)? ?3(?: 0)?", "g"),
+    License("gpl-2", _gnu("gnu general public license|gnu gpl|gpl", "2(?: 0)?"), "g"),
+    License("gpl-3", _gnu("gnu general public license|gnu gpl|gpl", "3(?: 0)?"), "g"),
     License("isc", r"isc", "isc"),
-    License("lgpl-2", r"(?:gnu (?:lesser|library) general public license|lgpl)(?: version| v)? ?2(?: [01])?", "l"),
-    License("lgpl-3", r"(?:gnu lesser general public license|lgpl)(?: version| v)? ?3(?: 0)?", "l"),
+    License("lgpl-2", _gnu("gnu (?:lesser|library) general public license|lgpl", "2(?: [01])?"), "l"),
+    License("lgpl-3", _gnu("gnu lesser general public license|lgpl", "3(?: 0)?"), "l"),
     License("lppl-1", r"latex project public license", "latex"),
     License("mit", r"(?:mit|expat)", "t"),
     License("mit-0", r"mit no attribution", "mit"),
@@ -86,14 +92,39 @@ FORMS = (
     (r"licen[cs]e {name}", "licen", 0.8),
     (r"(?:the )?{name} licen[cs]e(?: version \d(?: \d)?)?", "licen", 0.7),
 )
+#: A name that says itself that it is a license's, as in titles and standard headers, and its weight.
+TITLE = (r"(?={name})(?=(?:version \d(?: \d)? of )?(?:[a-z]\w* ){{1,7}}licen[cs]e){name}", "licen", 0.75)
+_MIT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+_ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+_NAMES = "(?:neither the names? of|names? of .{1,120}? may not be used to endorse)"
+#: Sentences that license texts are known by, without their titles: label, a word that they need, and pattern.
+#: One that goes on to tell a variant apart covers the plain one, so it comes first.
+SENTENCES = (
+    ("mit-0", "hereby granted", rf"{_MIT} .{{1,400}}?furnished to do so the software is provided"),
+    ("ncsa", "hereby granted", rf"{_MIT} .{{1,200}}?to deal with the software without restriction"),
+    ("mit", "hereby granted", _MIT),
+    ("boost-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("ofl-1", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby granted", rf"{_ISC} provided that the above copyright notice"),
+    ("0bsd", "hereby granted", _ISC),
+    ("bsd-4", "binary forms", rf"{_BSD} .{{1,900}}?all advertising materials mentioning .{{1,500}}?{_NAMES}"),
+    ("bsd-3", "binary forms", rf"{_BSD} .{{1,900}}?{_NAMES}"),
+    ("bsd-2", "binary forms", _BSD),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "warranty", "this software is provided as is without any express or implied warranty in no event will the authors? be held liable"),
+)
+SENTENCE_WEIGHT = 0.95
 #: Weight of a phrase that no rule covers.
 PHRASE_WEIGHT = 0.9
 _SPANS = "array<struct<start: int, inverse: int, rule: int, label: string, weight: double>>"
 
 
 def _rules() -> Column:
-    """Every form of every license, in order of priority."""
-    rules = [(form.format(name=known.name), need, known, weight) for form, need, weight in FORMS for known in LICENSES]
+    """Every sentence, form and title of every license, in order of priority."""
+    rules = [(pattern, need, License(label, pattern, need), SENTENCE_WEIGHT) for label, need, pattern in SENTENCES]
+    rules += [(form.format(name=known.name), need, known, weight) for form, need, weight in (*FORMS, TITLE)
+              for known in LICENSES if form != TITLE[0] or "licen" in known.name]
     return F.array(*(F.struct(
         F.lit(place).alias("rule"), F.lit(known.label).alias("label"), F.lit(known.keyword).alias("keyword"),
         F.lit(need).alias("need"), F.lit(rf"(?<= ){pattern}(?= )").alias("pattern"), F.lit(weight).alias("weight"),
@@ -155,7 +186,7 @@ def find_licenses(docs: DataFrame, text: str = "text", into: str = "license") ->
             last.alias("last"), F.lit(label).alias("label"))))
     found = words.withColumn("_phrases", F.array_compact(F.array(*phrases)))
     hinted = F.lit(False)
-    for hint in ("licen", " under ", "spdx"):
+    for hint in sorted({" under ", "licen", "spdx", *(need for _, need, _ in SENTENCES)}):
         hinted |= F.contains("_words", F.lit(hint))
     fitting = F.filter(_rules(), lambda rule: F.contains("_words", rule["keyword"]) & F.contains("_words", rule["need"]))
     spans = F.when(hinted, _uncovered(F.flatten(F.transform(fitting, _matches)))).otherwise(F.array().cast(_SPANS))

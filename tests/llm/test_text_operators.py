@@ -282,3 +282,35 @@ def test_licenses(spark):
     found = [(r.license.n_base, r.license.first_word, r.license.last_word, r.license.labels) for r in rows]
     assert found == [*texts.values(), (0, None, None, [])]
     assert all(0 <= r.license.score <= 1 for r in rows)
+
+
+def test_usual_license_notices(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including the rights to use it, and "
+           "to permit persons to whom the Software is furnished to do so")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the "
+           "following conditions are met: 1. Redistributions of source code must retain the above copyright notice.")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        gnu.format("General Public", 3): ["gpl-3"],
+        gnu.format("General Public", 2).replace(", either", "; either"): ["gpl-2"],
+        gnu.format("Lesser General Public", "2.1"): ["lgpl-2"],
+        gnu.format("Affero General Public", 3): ["agpl-3"],
+        "under the terms of version 2 of the GNU General Public License": ["gpl-2"],
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": ["gpl-3"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
+        "Eclipse Public License - v 2.0": ["epl-2"],
+        "Apache License v2.0": ["apache-2"],
+        f"{mit}, subject to the following conditions: ...": ["mit"],
+        f'{mit}. THE SOFTWARE IS PROVIDED "AS IS"': ["mit-0"],
+        bsd: ["bsd-2"],
+        f"{bsd} 3. Neither the name of the holder nor ...": ["bsd-3"],
+        f"{bsd} 3. All advertising materials mentioning features ... 4. Neither the name of the holder nor ...": ["bsd-4"],
+        f"{isc}, provided that the above copyright notice and this permission notice appear in all copies.": ["isc"],
+        f"{isc}.": ["0bsd"],
+        "the general public has no license to enter; version 3 of the plan is under way": [],
+    }
+    rows = licenses.find_licenses(table(spark, list(texts))).orderBy("doc_id").collect()
+    assert {text: row.license.labels for text, row in zip(texts, rows)} == texts
