@@ -30,21 +30,29 @@ _KINDS = np.array([0 if c <= 32 or c == 127 else 1 if chr(c).isupper() and c < 1
 _CAPITALS, _REPEATED = 0, 1
 
 
-def tokens(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and start of every token.
+def tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of every token of some texts, and each text's bounds in them.
 
     A run of two capitals or more, and a token that also stands one or two
-    places earlier, have buckets of their own instead of their word's.
+    places earlier in its text, have buckets of their own instead of their word's.
     """
+    data = b" ".join(texts)
     hashes, starts, ends = token_spans(data, _KINDS)
     buckets = (2 + hashes % np.uint64(BUCKETS - 2)).astype(np.int64)
     capitals = (_KINDS[np.frombuffer(data, np.uint8)[starts]] == 1) & (ends - starts > 1)
     repeated = np.zeros(len(hashes), bool)
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
     for back in (1, 2):
-        repeated[back:] |= hashes[back:] == hashes[:-back]
+        repeated[back:] |= (hashes[back:] == hashes[:-back]) & _together(bounds, back)
     buckets[capitals] = _CAPITALS
     buckets[repeated] = _REPEATED
-    return buckets, starts
+    return buckets, bounds
+
+
+def _together(bounds: np.ndarray, apart: int) -> np.ndarray:
+    """Whether each token but the last ``apart`` is in the same text as the one so many places on."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    return text[apart:] == text[:-apart]
 
 
 def _groups(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,8 +63,7 @@ def _groups(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
         group.append((text or "").encode("utf-8", "replace"))
         size += len(group[-1])
         if size >= BLOCK_BYTES or at == len(texts):
-            buckets, starts = tokens(b" ".join(group))
-            yield buckets, np.searchsorted(starts, np.cumsum([0, *(len(data) + 1 for data in group)]))
+            yield tokens(group)
             group, size = [], 0
 
 
@@ -71,9 +78,10 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     places, signs = _index_vectors()
     sums = np.zeros(BUCKETS * SIZE)
     for batch in batches:
-        for buckets, _ in _groups(batch.iloc[:, 0]):
+        for buckets, bounds in _groups(batch.iloc[:, 0]):
             for apart in range(1, WINDOW + 1):
-                one, other = buckets[:-apart], buckets[apart:]
+                together = _together(bounds, apart)
+                one, other = buckets[:-apart][together], buckets[apart:][together]
                 for word, near in ((one, other), (other, one)):
                     sums += np.bincount(word * SIZE + places[near], signs[near], BUCKETS * SIZE)
     table = pd.DataFrame(sums.reshape(BUCKETS, SIZE), columns=[f"v{i}" for i in range(SIZE)])
@@ -123,7 +131,9 @@ class QualityModel:
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Scores of labels 0 and 1 before the softmax."""
         first, offset, second, last = self.layers
-        return np.tanh((features - self.centre) / self.spread @ first + offset) @ second + last
+        # unlike a matrix product, einsum adds up each row alike, however many there are
+        hidden = np.tanh(np.einsum("ij,jk->ik", (features - self.centre) / self.spread, first) + offset)
+        return np.einsum("ij,jk->ik", hidden, second) + last
 
     def predict(self, texts: Sequence[str | None]) -> np.ndarray:
         """The probability of label 1 for each text."""

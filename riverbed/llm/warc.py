@@ -5,7 +5,9 @@ from __future__ import annotations
 import gzip
 import uuid
 import zlib
+from collections import deque
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -85,39 +87,53 @@ def _record(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _joined(fragments: Iterator[tuple[str, int, int, bytes]]) -> Iterator[tuple]:
-    """Records from fragments in file order, and the fragments that belong to none here.
+    """Records from fragments in file order, and the fragments that belong to none here."""
+    for _, of_range in groupby(fragments, key=lambda fragment: fragment[:2]):
+        yield from _joined_range(of_range)
 
-    A fragment starts at a gzip magic.  It is a candidate member: if its first
-    output isn't a record's head, the magic was chance within a member that an
-    earlier range owns.  A member whose stream hasn't ended goes on in the next
-    fragment of its range.
+
+def _joined_range(fragments: Iterator[tuple[str, int, int, bytes]]) -> Iterator[tuple]:
+    """The same for the fragments of one byte range.
+
+    A fragment starts at a gzip magic.  It is a candidate member, which goes on
+    in the fragments after it until its stream ends.  Once its first output
+    turns out not to be a record's head, or its stream breaks, the magic was
+    chance or the member is damaged: the fragments after it are tried anew.
+
+    Fragments before the first record may belong to a member that an earlier
+    range owns, and those of a member without an end to one that goes on in the
+    next range.  Both are given out to be put together later.
     """
-    decoder, output, parts, source = None, b"", [], None
-    for path, block, place, data in fragments:
-        if source != (path, block):
-            yield from ((None, part) for part in parts)
-            decoder, parts, source = None, [], (path, block)
-        if decoder:
-            try:
-                output += decoder.decompress(data)
-                parts.append((path, block, place, data))
-            except zlib.error:  # the member before is damaged
-                decoder, parts = None, []
-        if not decoder:
-            candidate = zlib.decompressobj(31)
+    decoder, output, parts = None, b"", []
+    again: deque = deque()
+    outside = True
+    while True:
+        fragment = again.popleft() if again else next(fragments, None)
+        if fragment is None:
+            if decoder is None:
+                return
+            if output.startswith(HEAD):
+                yield from ((None, part) for part in parts)
+                return
+            broken = outside = True  # too little output to tell: the next range may hold the rest
+        else:
+            decoder = decoder or zlib.decompressobj(31)
+            parts.append(fragment)
             try:
-                output = candidate.decompress(data)
+                output += decoder.decompress(fragment[3])
+                broken = output[:len(HEAD)] != HEAD[:len(output)] or decoder.eof and len(output) < len(HEAD)
             except zlib.error:
-                output = b""
-            if not output.startswith(HEAD):
-                if not candidate.eof:
-                    yield None, (path, block, place, data)
-                continue
-            decoder, parts = candidate, [(path, block, place, data)]
-        if decoder.eof:
-            yield _record(output), None
-            decoder, parts = None, []
-    yield from ((None, part) for part in parts)
+                broken = True
+        if broken:
+            if outside and not decoder.eof and not output.startswith(HEAD):
+                yield None, parts[0]
+            again.extendleft(reversed(parts[1:]))
+        elif output.startswith(HEAD):
+            outside = False
+            if decoder.eof:
+                yield _record(output), None
+        if broken or decoder.eof:
+            decoder, output, parts = None, b"", []
 
 
 _BOTH = f"{RECORDS}, {FRAGMENTS}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import random
+import zlib
 
 import pytest
 
@@ -40,6 +41,41 @@ def test_magic_inside_members(spark, tmp_path, size):
     assert sorted(found) == sorted(payloads)
 
 
+def _member_with_early_magic(place: int, name: str) -> bytes:
+    """A member, made up by hand, whose bytes hold a gzip magic from ``place`` on, before or in its record's head."""
+    record = f"WARC/1.0\r\nWARC-Type: resource\r\nName: {name}\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n".encode()
+    plain = zlib.compressobj(6, zlib.DEFLATED, -15)
+    data = plain.compress(record) + plain.flush()
+    extra = bytes(100)
+    head = bytearray(b"\x1f\x8b\x08\x04" + bytes(6) + len(extra).to_bytes(2, "little") + extra)
+    head[place:place + 3] = MAGIC
+    if 7 < place < 12:  # there the magic would change the length of the extra field
+        head[4:12] = bytes(6) + len(extra).to_bytes(2, "little")
+    return bytes(head) + data + zlib.crc32(record).to_bytes(4, "little") + len(record).to_bytes(4, "little")
+
+
+@pytest.mark.parametrize("size", ["150", "50m"])
+def test_magic_before_the_first_output(spark, tmp_path, size):
+    names = [str(place) for place in range(4, 100)]
+    (tmp_path / "part.warc").write_bytes(b"".join(_member_with_early_magic(int(name), name) for name in names))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        found = [r.headers["Name"] for r in read_warc(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(found) == sorted(names)
+
+
+def test_damaged_members_leave_the_others(spark, tmp_path):
+    members = [_member_with_early_magic(40, str(i)) for i in range(9)]
+    members[2] = members[2][:150]
+    members[5] = members[5][:130] + b"\xff" * 9 + members[5][139:]
+    (tmp_path / "part.warc").write_bytes(b"".join(members))
+    found = sorted(int(r.headers["Name"]) for r in read_warc(spark, str(tmp_path)).collect())
+    assert found == [0, 1, 3, 4, 6, 7, 8]
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 50), (50, 70), (5, 5), (None, 3), (50, 100)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -181,6 +181,16 @@ def test_quality_of_empty_tables(spark):
     assert scores == [0.5] * 3
 
 
+def test_quality_depends_on_the_text_alone(odd_texts):
+    rng = np.random.default_rng(1)
+    texts = [*odd_texts, "one two", "two three", "THE END", "END of it"]
+    vectors = rng.normal(size=(quality.BUCKETS, quality.SIZE)).astype(np.float32)
+    model = quality.fit_quality_model(vectors, quality.pooled(texts, vectors), rng.integers(0, 2, len(texts)))
+    alone = [float(model.predict([text])[0]) for text in texts]
+    assert model.predict(texts).tolist() == alone
+    assert model.predict(texts[::-1]).tolist() == alone[::-1]
+
+
 def test_fingerprints_follow_resemblance(spark, odd_texts):
     texts = [t or "" for t in odd_texts]
     found = {r.doc_id: r for r in fingerprints.edit_likeness(table(spark, odd_texts)).collect()}
