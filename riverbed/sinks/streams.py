@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,15 @@ def write_console(stream: DataFrame, mode: str = "complete", rows: int = 20,
             .option("numRows", rows).option("truncate", truncate))
 
 
-def write_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], *,
-                  mode: str = "update", skip_empty: bool = True) -> DataStreamWriter:
-    """Pass every micro-batch and its id to ``fn``; optionally skip empty batches."""
+def write_batches(stream: DataFrame, fn: Callable[[DataFrame, datetime], None], *,
+                  mode: str = "update") -> DataStreamWriter:
+    """Pass every micro-batch that has rows to ``fn``, with the time at which its trigger started.
+
+    A trigger that is repeated after a failure keeps its time.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if skip_empty and batch.isEmpty():
-            return
-        fn(batch, batch_id)
-    return stream.writeStream.outputMode(mode).foreachBatch(handle)
+        timed = batch.select("_batch_time").first()
+        if timed is not None:
+            fn(batch.drop("_batch_time"), timed[0])
+
+    return stream.withColumn("_batch_time", F.current_timestamp()).writeStream.outputMode(mode).foreachBatch(handle)

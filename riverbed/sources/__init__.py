@@ -18,11 +18,12 @@ from riverbed.sources.records import (
     topic,
     utf8_value,
 )
+from riverbed.sources.replay import stream_replay
 from riverbed.sources.socket import stream_socket
 
 __all__ = [
     "distinct_records", "from_rows", "normalize", "read_jdbc", "read_jdbc_range",
     "read_json", "read_lines", "read_table", "starting_offsets_json", "stream_json_dir",
-    "stream_kafka", "stream_socket", "stream_table", "stream_text_dir", "topic",
+    "stream_kafka", "stream_replay", "stream_socket", "stream_table", "stream_text_dir", "topic",
     "utf8_value",
 ]

@@ -26,14 +26,17 @@ from riverbed.plans import weblog
 from riverbed.plans.records import TIMED_WORDS_TOPIC, timed_word_fields
 from riverbed.plans.text import tokens
 from riverbed.sources.files import stream_table
-from riverbed.sources.records import RECORD_KEY, distinct_records, topic, utf8_value
+from riverbed.sources.records import RECORD_COLUMNS, RECORD_KEY, distinct_records, topic, utf8_value
+from riverbed.sources.replay import stream_replay
+from riverbed.session import table_path
 from riverbed.streaming.runner import (
     StreamRun,
-    all_batches,
     appended,
+    current_view,
     latest_snapshot,
+    open_windows,
     run_append,
-    run_per_batch,
+    run_changes,
     run_snapshot,
 )
 
@@ -62,6 +65,16 @@ def batch_word_counts(batch: DataFrame, line: str = "line", time: str = "arrived
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def closed_batch_counts_stream(lines: DataFrame, line: str = "line", time: str = "arrived_at",
+                               seconds: int = 2, delay: str = "2 seconds") -> DataFrame:
+    """Raw token counts per arrival batch, each given out once: when a line ``delay`` past its end has arrived.
+
+    State holds the batches that are still open.
+    """
+    counts = windowed_token_counts_stream(lines.where(F.col(line).isNotNull()), line, time, f"{seconds} seconds", delay)
+    return counts.select(F.col("window.start").alias("batch_time"), "word", "cnt")
+
+
 def windowed_token_counts_stream(lines: DataFrame, line: str = "line", time: str = "arrived_at",
                                  size: str = "4 seconds", watermark: str | None = None) -> DataFrame:
     """Raw token counts per tumbling ``size`` window of ``time``."""
@@ -253,19 +266,19 @@ def located_hits(per_address: DataFrame, ranges: DataFrame) -> DataFrame:
 # with the input that it hasn't read.
 
 def run_stream_running_word_count(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    """Cumulative counts; every trigger writes the words whose count it changed."""
     run = earlier or StreamRun.fresh(spark, "running-word-count")
-    agg = running_word_count_stream(table_stream(spark, base_dir, "text_lines"))
-    run_snapshot(agg, run)
-    return latest_snapshot(spark, run, "word string, cnt long")
+    run_changes(running_word_count_stream(table_stream(spark, base_dir, "text_lines")), run, ["word"])
+    return current_view(spark, run, "word string, cnt long", ["word"])
 
 
 def run_stream_batch_word_count(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    """Counts of the arrival batches that have closed, and those of the last ones as far as they were read."""
     run = earlier or StreamRun.fresh(spark, "batch-word-count")
     lines = table_stream(spark, base_dir, "text_lines").select("arrived_at", "line")
-    run_per_batch(lines, run, batch_word_counts)
-    parts = all_batches(spark, run, "batch_time timestamp, word string, cnt long")
-    # an arrival batch read over two triggers is summed back together
-    return parts.groupBy("batch_time", "word").agg(F.sum("cnt").alias("cnt"))
+    run_append(closed_batch_counts_stream(lines), run)
+    unfinished = open_windows(spark, run).select(F.col("window.start").alias("batch_time"), "word", "cnt")
+    return appended(spark, run, "batch_time timestamp, word string, cnt long").union(unfinished)
 
 
 def run_stream_hot_word(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
@@ -336,25 +349,33 @@ def run_stream_province_revenue(spark: SparkSession, base_dir: str, *, earlier:
     return latest_snapshot(spark, run, "province string, total double")
 
 
-def run_province_revenue_above_from(spark: SparkSession, records: DataFrame, above: int = 10,
-                                    trigger: str | None = None, *, earlier: StreamRun | None = None) -> DataFrame:
-    """Run the integer-province revenue job on a (rate-limited) record stream."""
+def run_stream_province_revenue_above(spark: SparkSession, base_dir: str, above: int = 10, max_per_partition: int = 50,
+                                      trigger: str = "5 seconds", *, earlier: StreamRun | None = None) -> DataFrame:
+    """Revenue of provinces above a number, from the recorded order topic at the pace of a live one.
+
+    A trigger takes at most ``max_per_partition`` records of each partition.
+    """
     run = earlier or StreamRun.fresh(spark, "province-revenue-above")
-    run_snapshot(province_revenue_int_stream(records), run, publish=publish_above(above),
-                 trigger=trigger)
+    records = stream_replay(spark, table_path(base_dir, "topic_records"), orders_plan.CSV_TOPIC, max_per_partition)
+    run_snapshot(province_revenue_int_stream(records), run, publish=publish_above(above), trigger=trigger, until_read=True)
     return latest_snapshot(spark, run, "province int, total double")
 
 
-def run_stream_province_revenue_above(spark: SparkSession, base_dir: str, above: int = 10, *, earlier: StreamRun | None = None) -> DataFrame:
-    return run_province_revenue_above_from(
-        spark, table_stream(spark, base_dir, "topic_records"), above, earlier=earlier)
-
-
 def run_stream_revenue_history(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    """Running totals per batch.  A trigger writes the batches that it brought orders, also late ones."""
     run = earlier or StreamRun.fresh(spark, "revenue-history")
-    run_snapshot(revenue_per_batch_stream(table_stream(spark, base_dir, "topic_records")), run,
-                 publish=publish_revenue_history)
-    return latest_snapshot(spark, run, "batch_time timestamp, province int, total double")
+    batches = revenue_per_batch_stream(table_stream(spark, base_dir, "topic_records"))
+    keys = ["window", "province"]
+    run_changes(batches, run, keys)
+    return publish_revenue_history(current_view(spark, run, batches.schema, keys))
+
+
+def run_stream_topic_archive(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:
+    """Every record of every topic once, appended to an archive as it first arrives."""
+    run = earlier or StreamRun.fresh(spark, "topic-archive")
+    records = table_stream(spark, base_dir, "topic_records").select(*RECORD_COLUMNS)
+    run_append(distinct_records(records), run)
+    return appended(spark, run, records.schema)
 
 
 def run_stream_order_filter(spark: SparkSession, base_dir: str, *, earlier: StreamRun | None = None) -> DataFrame:

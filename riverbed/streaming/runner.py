@@ -1,11 +1,14 @@
 """Running streaming jobs and reading their results.
 
-Three output styles cover every streaming job in the library:
+Four output styles cover every streaming job in the library:
 
 * **snapshot** – a running aggregate (complete or update mode) whose current
   view is written after every trigger into ``<output>/batch=<id>``.  A replayed
   trigger rewrites its own folder, so recovery never duplicates output; the
   latest folder is the current answer.
+* **changes** – a running aggregate (update mode) of which every trigger writes
+  only the rows that changed.  The current view is merged when it is read, and
+  now and then a trigger stores it whole, so that reading stays cheap.
 * **per_batch** – a stateless job whose trigger results are written to
   ``<output>/batch=<id>``; the answer is the union (or a re-aggregation) of all.
 * **append** – rows appended to Spark's file sink, whose commit log makes the
@@ -18,13 +21,18 @@ caller names one, so a restarted job continues from the last committed batch.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.session import scratch_path
+from riverbed.session import DEFAULT_CONF, scratch_path
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Triggers between two whole copies of a view that is written as changes.
+WHOLE_EVERY = 50
 
 
 @dataclass
@@ -48,7 +56,28 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def _finish(query, wait: bool):
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB, which keyed state of our own needs."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def _run(stream: DataFrame, writer, trigger: str | None, wait: bool, until_read: bool = False):
+    """Start a query and, if asked to, wait for its end.
+
+    ``until_read`` stops a query that a clock triggers once it has taken in all
+    that its sources hold.
+    """
+    with _rocksdb_state(stream.sparkSession):
+        query = _trigger(writer, trigger).start()
+    if until_read:
+        query.processAllAvailable()
+        query.stop()
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
@@ -58,7 +87,7 @@ def _finish(query, wait: bool):
 
 def run_snapshot(stream: DataFrame, run: StreamRun, *, mode: str = "complete",
                  publish: Callable[[DataFrame], DataFrame] | None = None,
-                 reused: bool = False, trigger: str | None = None, wait: bool = True):
+                 reused: bool = False, trigger: str | None = None, wait: bool = True, until_read: bool = False):
     """Run a running aggregate and write its published view after every trigger.
 
     ``publish`` turns the trigger's rows (the whole state in complete mode)
@@ -75,7 +104,48 @@ def run_snapshot(stream: DataFrame, run: StreamRun, *, mode: str = "complete",
 
     writer = (stream.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", run.checkpoint))
-    return _finish(_trigger(writer, trigger).start(), wait)
+    return _run(stream, writer, trigger, wait, until_read)
+
+
+def run_changes(stream: DataFrame, run: StreamRun, keys: list[str], *, whole_every: int = WHOLE_EVERY,
+                trigger: str | None = None, wait: bool = True):
+    """Run a running aggregate and write the rows that each trigger changed.
+
+    ``keys`` tell its rows apart.  Every ``whole_every`` triggers the merged view
+    is stored as well; what is older isn't read again and can be deleted.
+    """
+    spark, schema = stream.sparkSession, stream.schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(run.output, f"batch={batch_id}"))
+        if (batch_id + 1) % whole_every == 0:
+            current_view(spark, run, schema, keys).write.mode("overwrite").parquet(
+                os.path.join(_whole(run), f"batch={batch_id}"))
+
+    writer = (stream.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", run.checkpoint))
+    return _run(stream, writer, trigger, wait)
+
+
+def _whole(run: StreamRun) -> str:
+    return f"{run.output}-whole"
+
+
+def current_view(spark: SparkSession, run: StreamRun, schema, keys: list[str]) -> DataFrame:
+    """The newest row of every key that :func:`run_changes` has written."""
+    parts = _batch_folders(spark, _whole(run))[-1:]
+    since = parts[0][0] if parts else -1
+    parts += [(batch, path) for batch, path in _batch_folders(spark, run.output) if batch > since]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    if len(parts) == 1:
+        return spark.read.schema(schema).parquet(parts[0][1])
+    # folders outside a common base keep their number only in their names
+    rows = spark.read.schema(schema).parquet(*(path for _, path in parts))
+    batch = F.regexp_extract(F.col("_metadata.file_path"), "batch=([0-9]+)/[^/]*$", 1).cast("long")
+    newest = rows.select(F.struct(*rows.columns).alias("row"), batch.alias("batch")).groupBy(
+        *(F.col("row")[key].alias(f"key_{key}") for key in keys)).agg(F.max_by("row", "batch").alias("row"))
+    return newest.select("row.*")
 
 
 def run_per_batch(stream: DataFrame, run: StreamRun, transform: Callable[[DataFrame], DataFrame], *,
@@ -99,14 +169,14 @@ def run_per_batch(stream: DataFrame, run: StreamRun, transform: Callable[[DataFr
 
     writer = (stream.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", run.checkpoint))
-    return _finish(_trigger(writer, trigger).start(), wait)
+    return _run(stream, writer, trigger, wait)
 
 
 def run_append(stream: DataFrame, run: StreamRun, *, trigger: str | None = None, wait: bool = True):
     """Append the stream's rows to Parquet files with exactly-once commits."""
     writer = (stream.writeStream.outputMode("append").format("parquet")
               .option("path", run.output).option("checkpointLocation", run.checkpoint))
-    return _finish(_trigger(writer, trigger).start(), wait)
+    return _run(stream, writer, trigger, wait)
 
 
 def _batch_folders(spark: SparkSession, output: str) -> list[tuple[int, str]]:
@@ -144,6 +214,16 @@ def all_batches(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", run.output).parquet(*folders).withColumn("batch", F.col("batch").cast("long"))
 
 
+def open_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Groups of a stopped windowed job whose window hasn't closed, with their counts so far.
+
+    They are read from the job's state: the columns it groups by, and ``cnt``.
+    A later run goes on with them and appends each once it has closed.
+    """
+    state = spark.read.format("statestore").load(run.checkpoint)
+    return state.select("key.*", F.col("value.count").alias("cnt"))
+
+
 def appended(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
     """All rows committed by an append-mode job."""
     return spark.read.schema(schema).parquet(run.output)

@@ -24,6 +24,8 @@ JOBS = {
     "top_referrers": (jobs.run_stream_top_referrers, "access_log", "line_id", weblog.TOP_REFERRERS_SQL),
     "province_revenue": (jobs.run_stream_province_revenue, "topic_records", "ts", orders.PROVINCE_REVENUE_TEXT_SQL),
     "revenue_history": (jobs.run_stream_revenue_history, "topic_records", "ts", orders.REVENUE_HISTORY_SQL),
+    "batch_word_count": (jobs.run_stream_batch_word_count, "text_lines", "arrived_at", text.BATCH_WORD_COUNT_SQL),
+    "topic_archive": (jobs.run_stream_topic_archive, "topic_records", "ts", records.TOPIC_ARCHIVE_SQL),
     "windowed_word_count": (jobs.run_stream_windowed_word_count, "topic_records", "ts",
                             records.WINDOWED_WORD_COUNT_SQL),
     "hobby_ranking": (jobs.run_stream_hobby_ranking, "member_json", "record_id", members.HOBBY_RANKING_SQL),
