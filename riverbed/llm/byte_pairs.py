@@ -259,7 +259,8 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
-def encode_byte_pairs(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "tokens") -> DataFrame:
+def encode_byte_pairs(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "tokens",
+                      decoded: str | None = None) -> DataFrame:
     """Add the byte-level BPE ids of each text, packed as little-endian 32-bit numbers.
 
     ``tokenizer`` is the path of a tokenizer's JSON file.  It is read here and
@@ -269,16 +270,21 @@ def encode_byte_pairs(docs: DataFrame, tokenizer: str, text: str = "text", into:
     an empty value, and ``into`` is replaced if the table has it.
 
     ``numpy.frombuffer(tokens, "<u4")`` gives the ids of a row, and four bytes
-    are one id.  Each distinct word of a group of texts is encoded once, however
+    are one id.  ``decoded`` names one more column, for the text that the ids
+    give back.  Each distinct word of a group of texts is encoded once, however
     often it stands there.
     """
     held = docs.sparkSession.sparkContext.broadcast(BytePairs(tokenizer))
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs = held.value
         for texts in batches:
-            yield pd.Series([ids.astype("<u4").tobytes() for ids in held.value.encode(texts)], dtype=object)
+            rows = [(ids.astype("<u4").tobytes(), pairs.decode(ids) if decoded else None) for ids in pairs.encode(texts)]
+            yield pd.DataFrame(rows, columns=["tokens", "decoded"], dtype=object)
 
-    return docs.withColumn(into, F.pandas_udf(encode, "binary")(text))
+    found = docs.withColumn("_pairs", F.pandas_udf(encode, "tokens binary, decoded string")(text)).withColumn(
+        into, F.col("_pairs.tokens"))
+    return (found.withColumn(decoded, F.col("_pairs.decoded")) if decoded else found).drop("_pairs")
 
 
 def decode_byte_pairs(docs: DataFrame, tokenizer: str, tokens: str = "tokens", into: str = "text") -> DataFrame:
@@ -300,7 +306,6 @@ def run_byte_pair_report(spark: SparkSession, base_dir: str, tokenizer: str | No
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
-    decoded = decode_byte_pairs(encode_byte_pairs(docs, tokenizer), tokenizer, into="decoded")
-    return decoded.select(
+    return encode_byte_pairs(docs, tokenizer, decoded="decoded").select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -39,12 +39,12 @@ def test_byte_pairs_equal_the_library(spark, tokenizer):
     parts = list("aabcdest  '''\n\t\r .,!123éßÀ日本😀\x1c\x85") + ["'s", "'ll", " '", "<|endoftext|>", "the", " in", " "]
     texts = [*ODD, *("".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(2_000)),
              *("".join(map(chr, range(start, start + 400))) for start in (*range(0, 0xD000, 400), *range(0x10000, 0x20000, 400)))]
-    encoded = byte_pairs.encode_byte_pairs(table(spark, texts), tokenizer)
+    encoded = byte_pairs.encode_byte_pairs(table(spark, texts), tokenizer, decoded="at_once")
     found = {r.doc_id: r for r in byte_pairs.decode_byte_pairs(encoded, tokenizer, into="decoded").collect()}
     library = Tokenizer.from_file(tokenizer)
     for i, wanted in enumerate(library.encode_batch([text or "" for text in texts], add_special_tokens=False)):
         assert np.frombuffer(found[i].tokens, "<u4").tolist() == wanted.ids
-        assert found[i].decoded == (texts[i] or "")
+        assert found[i].decoded == found[i].at_once == (texts[i] or "")
 
 
 def test_byte_pairs_of_any_ids(spark, tokenizer):
