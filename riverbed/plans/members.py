@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import json_integer, json_object_ok, json_string
 from riverbed.plans import reference_sql as R
-from riverbed.plans.common import load, split_outcomes
-from riverbed.session import scratch_path
-from riverbed.sinks import write_quarantine
+from riverbed.plans.common import Outcomes, load
 
 MEMBER_COLUMNS = ["record_id", "name", "age", "hobby"]
 
 
-def parse_members(records: DataFrame, payload: str = "payload") -> tuple[DataFrame, DataFrame]:
+def parse_members(records: DataFrame, payload: str = "payload") -> Outcomes:
     """(members, rejected): name and hobby when JSON strings, age when a JSON
     integer in int range; payloads that are not one JSON object are rejected."""
     keep = [c for c in records.columns if c != payload]
@@ -25,11 +23,11 @@ def parse_members(records: DataFrame, payload: str = "payload") -> tuple[DataFra
         F.when(ok, json_string(v, "$.name")).alias("name"),
         F.when(ok, json_integer(v, "$.age")).alias("age"),
         F.when(ok, json_string(v, "$.hobby")).alias("hobby"))
-    return split_outcomes(staged, "ok", keep + ["name", "age", "hobby"], keep + [payload])
+    return Outcomes(staged, keep + ["name", "age", "hobby"], keep + [payload])
 
 
 def members(records: DataFrame, payload: str = "payload") -> DataFrame:
-    return parse_members(records, payload)[0]
+    return parse_members(records, payload).good
 
 
 def lowercase_names(people: DataFrame) -> DataFrame:
@@ -50,8 +48,7 @@ def hobby_order():
 # --- jobs over a folder of tables -------------------------------------------
 
 def run_members_parse(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
-    good, bad = parse_members(load(spark, base_dir, "member_json", ["record_id", "payload"]))
-    write_quarantine(bad, quarantine or scratch_path(spark, "members-quarantine"))
+    good = parse_members(load(spark, base_dir, "member_json", ["record_id", "payload"])).stored(spark, "members", quarantine)
     return good.select(*MEMBER_COLUMNS)
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from riverbed.functions import finite_double, integer_of, piece, split_keep_inner
 from riverbed.operators import int_avg_by, top_k
 from riverbed.plans import reference_sql as R
-from riverbed.plans.common import load, materialize, split_outcomes
+from riverbed.plans.common import Outcomes, load, materialize
 from riverbed.session import scratch_path
-from riverbed.sinks import write_csv, write_quarantine
+from riverbed.sinks import write_csv
 
 RATING_COLUMNS = ["line_id", "user_id", "item_id", "rate", "time"]
 
@@ -43,14 +43,14 @@ def _split_once(lines: DataFrame, line: str, keep: list[str]) -> DataFrame:
     return lines.select(*keep, F.col(line), split_keep_inner(F.col(line), "::").alias("_p"))
 
 
-def parse_ratings(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_ratings(lines: DataFrame, line: str = "line") -> Outcomes:
     """(ratings, rejected): typed rows of well-formed lines, and the other lines."""
     keep = [c for c in lines.columns if c != line]
     f = _fields_of(F.col("_p"), F.col(line).isNotNull())
     staged = _split_once(lines, line, keep).select(
         *keep, F.col(line), *[v.alias(k) for k, v in f.items()])
     good = keep + ["user_id", "item_id", "rate", "time"]
-    return split_outcomes(staged, "ok", good, keep + [line])
+    return Outcomes(staged, good, keep + [line])
 
 
 def ratings_only(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -86,8 +86,7 @@ def user_int_mean_rating(ratings: DataFrame) -> DataFrame:
 
 def run_ratings_parse(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Parse rating_lines; malformed lines are written to a quarantine folder."""
-    good, bad = parse_ratings(load(spark, base_dir, "rating_lines", ["line_id", "line"]))
-    write_quarantine(bad, quarantine or scratch_path(spark, "ratings-quarantine"))
+    good = parse_ratings(load(spark, base_dir, "rating_lines", ["line_id", "line"])).stored(spark, "ratings", quarantine)
     return good.select(*RATING_COLUMNS)
 
 

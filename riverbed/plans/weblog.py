@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from riverbed.functions import MONTHS, first_field, parse_zoned_time, piece, split_keep_inner, utc_day
 from riverbed.operators import approx_distinct, approx_top_k, sessionize
 from riverbed.plans import reference_sql as R
-from riverbed.plans.common import load, split_outcomes
-from riverbed.session import scratch_path
-from riverbed.sinks import write_quarantine
+from riverbed.plans.common import Outcomes, load
 
 _MONTH = "(?:" + "|".join(MONTHS) + ")"
 # address - - [dd/Mon/yyyy:HH:mm:ss +hhmm] "METHOD path protocol" status bytes "referrer" "agent"
@@ -28,7 +26,7 @@ ACCESS_COLUMNS = ["line_id", "visitor", "ts", "method", "path", "status", "bytes
                   "referrer", "agent"]
 
 
-def parse_access_log(log: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_access_log(log: DataFrame, line: str = "line") -> Outcomes:
     """(requests, rejected) for combined-format lines.
 
     One regex pass rewrites a matching line into its ten fields joined by
@@ -55,7 +53,7 @@ def parse_access_log(log: DataFrame, line: str = "line") -> tuple[DataFrame, Dat
     staged = typed.withColumn("ok", F.coalesce(
         F.col("_shape") & F.col("ts").isNotNull() & F.col("bytes").isNotNull(), F.lit(False)))
     good = keep + [x for x in ACCESS_COLUMNS if x not in keep]
-    return split_outcomes(staged, "ok", good, keep + [line])
+    return Outcomes(staged, good, keep + [line])
 
 
 def site_traffic(log: DataFrame, line: str = "line") -> DataFrame:
@@ -142,8 +140,7 @@ def windowed_referrers(log: DataFrame, line: str = "line") -> DataFrame:
 # --- jobs over a folder of tables -------------------------------------------
 
 def run_access_log_parse(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
-    good, bad = parse_access_log(load(spark, base_dir, "access_log", ["line_id", "line"]))
-    write_quarantine(bad, quarantine or scratch_path(spark, "access-log-quarantine"))
+    good = parse_access_log(load(spark, base_dir, "access_log", ["line_id", "line"])).stored(spark, "access-log", quarantine)
     return good.select(*ACCESS_COLUMNS)
 
 
