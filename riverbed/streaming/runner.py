@@ -21,16 +21,14 @@ caller names one, so a restarted job continues from the last committed batch.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.session import DEFAULT_CONF, scratch_path
+from riverbed.session import scratch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 #: Triggers between two whole copies of a view that is written as changes.
 WHOLE_EVERY = 50
 
@@ -56,25 +54,13 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-@contextmanager
-def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started here keep their state in RocksDB, which keyed state of our own needs."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before)
-
-
-def _run(stream: DataFrame, writer, trigger: str | None, wait: bool, until_read: bool = False):
+def _run(writer, trigger: str | None, wait: bool, until_read: bool = False):
     """Start a query and, if asked to, wait for its end.
 
     ``until_read`` stops a query that a clock triggers once it has taken in all
     that its sources hold.
     """
-    with _rocksdb_state(stream.sparkSession):
-        query = _trigger(writer, trigger).start()
+    query = _trigger(writer, trigger).start()
     if until_read:
         query.processAllAvailable()
         query.stop()
@@ -104,7 +90,7 @@ def run_snapshot(stream: DataFrame, run: StreamRun, *, mode: str = "complete",
 
     writer = (stream.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", run.checkpoint))
-    return _run(stream, writer, trigger, wait, until_read)
+    return _run(writer, trigger, wait, until_read)
 
 
 def run_changes(stream: DataFrame, run: StreamRun, keys: list[str], *, whole_every: int = WHOLE_EVERY,
@@ -124,7 +110,7 @@ def run_changes(stream: DataFrame, run: StreamRun, keys: list[str], *, whole_eve
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", run.checkpoint))
-    return _run(stream, writer, trigger, wait)
+    return _run(writer, trigger, wait)
 
 
 def _whole(run: StreamRun) -> str:
@@ -169,14 +155,14 @@ def run_per_batch(stream: DataFrame, run: StreamRun, transform: Callable[[DataFr
 
     writer = (stream.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", run.checkpoint))
-    return _run(stream, writer, trigger, wait)
+    return _run(writer, trigger, wait)
 
 
 def run_append(stream: DataFrame, run: StreamRun, *, trigger: str | None = None, wait: bool = True):
     """Append the stream's rows to Parquet files with exactly-once commits."""
     writer = (stream.writeStream.outputMode("append").format("parquet")
               .option("path", run.output).option("checkpointLocation", run.checkpoint))
-    return _run(stream, writer, trigger, wait)
+    return _run(writer, trigger, wait)
 
 
 def _batch_folders(spark: SparkSession, output: str) -> list[tuple[int, str]]:
