@@ -195,14 +195,14 @@ _REFERRERS = (f"(SELECT p[11] AS referrer FROM (SELECT {R.jsplit('line', ' ')} A
 TOP_REFERRERS_SQL = (f"SELECT referrer, count(*) AS cnt FROM {_REFERRERS} GROUP BY referrer "
                      f"ORDER BY cnt DESC, referrer LIMIT 10")
 
-_DAILY = (
+DAILY_VISITS_SQL = (
     "(SELECT p[1] AS visitor, CAST(timezone('UTC', try_strptime(substr(p[4], 2) || ' ' || substr(p[5], 1, 5), "
     "'%d/%b/%Y:%H:%M:%S %z')) AS DATE) AS day FROM "
     "(SELECT string_split(line, ' ') AS p FROM access_log WHERE line IS NOT NULL) "
     "WHERE regexp_full_match(p[4], '\\[[0-9]{2}/(" + _MONTH_ALT + ")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}') "
     "AND regexp_full_match(p[5], '[+-][0-9]{4}\\]'))")
 
-DAILY_SITE_TRAFFIC_SQL = (f"SELECT day, count(*) AS pv, count(DISTINCT visitor) AS uv FROM {_DAILY} "
+DAILY_SITE_TRAFFIC_SQL = (f"SELECT day, count(*) AS pv, count(DISTINCT visitor) AS uv FROM {DAILY_VISITS_SQL} "
                           f"WHERE day IS NOT NULL GROUP BY day")
 
 _TIMED = (
