@@ -87,48 +87,73 @@ def _linked(one: np.ndarray, other: np.ndarray) -> bool:
     return 100 * shared >= LEAST_PERCENT * (len(one) + len(other) - shared)
 
 
-def _confirm(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-    """Links that join what a pair of blocks holds: a spanning forest of all its links.
-
-    Equal coordinates are counted for a member against all others at once.
-    Pairs that are already joined are skipped, the others compared on full sets.
+def _posted(posts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The lists that each row of ``posts`` is on, and the rows on each list."""
+    _, lists = np.unique(posts, return_inverse=True)
+    lists = lists.reshape(posts.shape)
+    order = np.argsort(lists, axis=None, kind="stable")
+    starts = np.flatnonzero(np.diff(lists.ravel()[order])) + 1
+    return lists, np.split(order // posts.shape[1], starts)
+
+
+def _joined(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Places of sets that links lead to, each with the place where its search began.
+
+    A search takes what is linked with a set off all lists, then goes on from
+    there.  So lists shrink as sets are joined, and a group of near copies costs
+    one comparison for each of them.  Only sets that share a list, but aren't
+    joined yet, are compared: first by their equal coordinates, then in full.
     """
-    _, low, high = key
-    members = members.drop_duplicates("content").reset_index(drop=True)
-    sets = [np.frombuffer(data, np.uint64) for data in members["shingles"]]
     signatures = np.array([signature(shingles) for shingles in sets])
-    blocks = members["block"].to_numpy()
-    group = np.arange(len(sets))
-    found = []
-    for i in np.flatnonzero(blocks == low):
-        others = blocks == high
-        if low == high:
-            others[:i + 1] = False
-        others = np.flatnonzero(others)
-        matches = np.count_nonzero(signatures[others] == signatures[i], axis=1)
-        for at in np.argsort(-matches, kind="stable"):
-            if matches[at] < LEAST_MATCHES:
-                break
-            j = others[at]
-            if group[i] != group[j] and _linked(sets[i], sets[j]):
-                group[group == group[j]] = group[i]
-                found.append((members["content"][i], members["content"][j]))
+    lists, members = _posted(np.array([_posts(coordinates) for coordinates in signatures]))
+    left = np.array([len(rows) for rows in members])
+    waiting = np.ones(len(sets), bool)
+    for start in range(len(sets)):
+        if not waiting[start]:
+            continue
+        waiting[start] = False
+        left[lists[start]] -= 1
+        reached = [start]
+        while reached:
+            at = reached.pop()
+            shared = lists[at][left[lists[at]] > 0]
+            if not len(shared):
+                continue
+            for number in shared:
+                members[number] = members[number][waiting[members[number]]]
+            others = np.unique(np.concatenate([members[number] for number in shared]))
+            matches = np.count_nonzero(signatures[others] == signatures[at], axis=1)
+            for other in others[matches >= LEAST_MATCHES]:
+                if _linked(sets[at], sets[other]):
+                    waiting[other] = False
+                    left[lists[other]] -= 1
+                    reached.append(other)
+                    yield start, other
+
+
+def _confirm(members: pd.DataFrame) -> pd.DataFrame:
+    """Links that join what one or two blocks of a family hold."""
+    members = members.drop_duplicates("content")
+    contents = members["content"].to_numpy()
+    found = [(contents[a], contents[b])
+             for a, b in _joined([np.frombuffer(data, np.uint64) for data in members["shingles"]])]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _links(texts: DataFrame, text: str) -> DataFrame:
-    """Confirmed links within each ``family`` of ``texts``.
+def _links(sets: DataFrame) -> DataFrame:
+    """Confirmed links within each ``family`` of ``sets``.
 
     A family larger than a block is cut into blocks, and each pair of blocks is
     a group of its own, so no task holds more than two blocks.
     """
-    sets = checkpointed(texts.select("family", F.pandas_udf(_sets, SETS)(text).alias("s")).select("family", "s.*"))
     blocks = (F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES).cast("int") + 1
     sized = sets.join(sets.groupBy("family").agg(blocks.alias("blocks")), "family")
     pairs = sized.withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int")).select(
-        "family", "content", "shingles", "block",
+        "family", "content", "shingles", "block", "blocks",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return (pairs.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    # two blocks together are searched within each of them, too
+    return (pairs.where("blocks = 1 or block != other")
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .groupBy("family", "low", "high").applyInPandas(_confirm, "a long, b long"))
 
 
@@ -149,21 +174,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     as many permutations, and is posted under six coordinate values at a time:
     a passage that thousands of documents share fills the lists of single
     coordinates, but seldom six of them.  Documents that meet in a list belong
-    to a family.  Within a family equal coordinates are counted for every pair,
-    pairs below the match threshold and pairs already joined are skipped, and
-    the rest are compared on their full sets.  A pair at exactly 85 % misses
-    all 21 lists in one case of 20,000, a closer one far less often.
+    to a family.  Within a family each search goes along the lists, from which
+    joined documents are taken off; those that remain are compared by their
+    equal coordinates and, from the match threshold on, by their full sets.  A
+    pair at exactly 85 % misses all 21 lists in one case of 20,000, a closer one
+    far less often.
     """
     found = checkpointed(docs.select(F.col(doc_id).alias("id"), F.pandas_udf(_features, FEATURES)(text).alias("f"))
                          .select("id", "f.size", F.when(F.col("f.size") > 0, F.col("f.content")).alias("content"), "f.posts"))
-    posts = found.where("size > 0").select(F.explode("posts").alias("post"), "content")
+    posts = found.where("size > 0").select(F.explode("posts").alias("post"), "content").distinct()
     lists = (posts.groupBy("post").agg(F.min("content").alias("first"), F.max("content").alias("last"))
              .where("first != last"))
     families = connected_components(posts.join(lists, "post").select("content", "first"))
     members = (found.groupBy("content").agg(F.min("id").alias("id"))
-               .join(families, F.col("content") == F.col("node")).select("id", F.col("component").alias("family")))
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(members, "id")
-    groups = connected_components(_links(texts, "text"))
+               .join(families, F.col("content") == F.col("node")).select("id", "content", F.col("component").alias("family")))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    sets = F.pandas_udf(_sets, SETS)("text").alias("s")
+    named = texts.join(members.select("id", "family"), "id").select("family", sets).select("family", "s.*")
+    # texts that only rows without an id have are found by their content
+    unnamed = (texts.where("id is null").select(sets).select("s.*")
+               .join(members.where("id is null").select("content", "family"), "content").select("family", "content", "shingles"))
+    groups = connected_components(_links(checkpointed(named.union(unnamed))))
     grouped = found.join(groups, found["content"] == groups["node"], "left").withColumn(
         "group", F.coalesce("component", "content"))
     least = (grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("least")))

@@ -76,6 +76,26 @@ def test_large_family_is_joined_across_blocks(spark, monkeypatch):
     assert [found[i] for i in range(60)] == linked_groups(texts)
 
 
+def test_near_copies_are_compared_once_each(monkeypatch):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**64, 150, dtype=np.uint64)
+    copies = np.tile(base, (2_000, 1))
+    copies[np.arange(2_000), rng.integers(0, 150, 2_000)] = rng.integers(0, 2**64, 2_000, dtype=np.uint64)
+    compared = []
+    linked = near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda *pair: compared.append(1) or linked(*pair))
+    assert len(list(near_duplicates._joined([np.unique(copy) for copy in copies]))) == 1_999
+    assert len(compared) < 2_100
+
+
+def test_near_copies_without_an_id_are_linked(spark):
+    base = words(random.Random(2), 100)
+    texts = [" ".join(base), " ".join([*base[:-1], "end"]), " ".join(["start", *base[1:]]), "alone " * 9]
+    docs = table(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") == 1, F.col("doc_id")))
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.component_id or 0, r.kept) for r in found) == [(0, True), (1, False), (1, False), (1, True)]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", "other words stand here now"])
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
