@@ -1,7 +1,7 @@
 """Relational building blocks: counts, ranking, range lookup and sketches."""
 
 from riverbed.operators.deliveries import first_deliveries
-from riverbed.operators.range_join import bucket_ranges, range_lookup
+from riverbed.operators.range_join import bucket_ranges, range_lookup, range_sweep
 from riverbed.operators.ranking import (
     count_by,
     int_avg_by,
@@ -15,6 +15,6 @@ from riverbed.operators.sketches import approx_distinct, approx_top_k
 
 __all__ = [
     "approx_distinct", "approx_top_k", "bucket_ranges", "count_by", "first_deliveries", "int_avg_by",
-    "most_frequent_by", "range_lookup", "sessionize", "top_k", "top_n_per_group",
+    "most_frequent_by", "range_lookup", "range_sweep", "sessionize", "top_k", "top_n_per_group",
     "top_per_group_with_ties",
 ]
