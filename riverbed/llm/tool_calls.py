@@ -94,6 +94,9 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     rows = messages.where(is_result | F.col("name").isNotNull()).select(
         F.col("conv_id").alias("conv"), F.col("call_id").alias("call"), "turn", is_result.alias("result"), "text",
         "name", "arguments", "after", F.xxhash64("turn", "text", "name", "arguments", "after").alias("mark"))
+    # equal rows are counted, then numbered, so that one of them can be told from the rest
+    rows = rows.groupBy(rows.columns).count().withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("long"), "count"))).drop("count")
     firsts = (rows.where("conv is not null and call is not null")
               .groupBy("conv", "call").agg(*(
                   F.min(F.when(F.col("result") == side, F.struct("turn", "mark"))).alias(name)
@@ -103,7 +106,7 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     known = rows.join(firsts, ["conv", "call"], "left").join(_levels(chained), ["conv", "call"], "left")
     first = F.when(F.col("result"), F.col("first_result")).otherwise(F.col("first_call"))
     other = F.when(F.col("result"), F.col("first_call")).otherwise(F.col("first_result"))
-    status = (F.when(first.isNull(), "orphan").when(first["mark"] != F.col("mark"), "repeated")
+    status = (F.when(first.isNull(), "orphan").when((first["mark"] != F.col("mark")) | (F.col("copy") > 1), "repeated")
               .when(other.isNull(), F.when(F.col("result"), "orphan").otherwise("unanswered"))
               .when(F.col("level").isNull(), "circular").otherwise("linked"))
     errors = F.when(~F.col("result"), argument_errors(F.col("name"), F.col("arguments"), schemas))

@@ -100,3 +100,13 @@ def test_tool_calls(spark):
         '{"arguments":{"query":"x","z":{"a":[2,1],"b":1.5}},"id":"a","name":"search","role":"assistant"}')
     assert found[1].errors == ["unexpected z"] and found[3].errors == ["query is no string"]
     assert found[5].errors == ["arguments are no JSON object"] and found[6].errors == ["unknown tool"]
+
+
+def test_equal_calls_and_results_are_linked_once(spark):
+    # made-up turns
+    rows = [("c", 1, "assistant", None, "k", "add", "{}", None)] * 3 + [("c", 2, "tool", "4", "k", None, None, None)] * 2
+    messages = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string, call_id string, "
+                                           "name string, arguments string, after string")
+    found = sorted((r.kind, r.status) for r in link_tool_calls(messages, {"add": {}}).collect())
+    assert found == [("call", "linked"), ("call", "repeated"), ("call", "repeated"),
+                     ("result", "linked"), ("result", "repeated")]
