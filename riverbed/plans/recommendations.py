@@ -25,8 +25,9 @@ from riverbed.plans.ratings import ratings_only
 FACTORS, PENALTY, ROUNDS = 8, 0.3, 8
 #: Ratings at the mean that every user and item is credited with.
 USUAL_RATINGS = 5
-#: Users and items whose products one task computes, and how many products it holds at once.
-BLOCK_USERS, BLOCK_ITEMS, PRODUCTS = 1 << 13, 1 << 15, 1 << 22
+#: Users and items whose products one task computes, how many ratings of theirs it gets on
+#: average at most, and how many products it holds at once.
+BLOCK_USERS, BLOCK_ITEMS, BLOCK_RATINGS, PRODUCTS = 1 << 13, 1 << 15, 1 << 22, 1 << 18
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +106,9 @@ def _best_of_block(k: int):
     def best(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         items = items.sort_values("number")
         numbers = items["number"].to_numpy()
-        found = []
-        if len(users) and len(items):
+        size = min(k, len(items)) if len(users) else 0
+        chosen, predicted = np.empty((len(users), size), "int32"), np.empty((len(users), size))
+        if size:
             vectors = np.stack(items["vector"]).T
             step = max(1, PRODUCTS // len(items))
             for start in range(0, len(users), step):
@@ -115,12 +117,12 @@ def _best_of_block(k: int):
                 for row, rated in zip(scores, some["rated"]):
                     if rated is not None:
                         row[np.searchsorted(numbers, rated)] = -np.inf
-                top = np.argpartition(-scores, min(k, len(items)) - 1, axis=1)[:, :k]
-                found.append(pd.DataFrame({
-                    "user": np.repeat(some["number"].to_numpy(), top.shape[1]), "item": numbers[top].ravel(),
-                    "predicted": np.take_along_axis(scores, top, axis=1).ravel()}))
-        found = pd.concat(found) if found else pd.DataFrame({"user": [], "item": [], "predicted": []})
-        return found[np.isfinite(found["predicted"])].astype({"user": "int32", "item": "int32"})
+                top = np.argpartition(-scores, size - 1, axis=1)[:, :size]
+                chosen[start:start + step] = numbers[top]
+                predicted[start:start + step] = np.take_along_axis(scores, top, axis=1)
+        found = pd.DataFrame({"user": np.repeat(users["number"].to_numpy("int32"), size), "item": chosen.ravel(),
+                              "predicted": predicted.ravel()})
+        return found[np.isfinite(found["predicted"])]
 
     return best
 
@@ -134,8 +136,9 @@ def best_unrated(pairs: DataFrame, model: RatingModel, k: int) -> DataFrame:
     a list for each block of items, so no list is longer than a block.
     """
     n_users, n_items = model.users.count(), model.items.count()
-    user_blocks = max(-(-n_users // BLOCK_USERS), pairs.sparkSession.sparkContext.defaultParallelism)
     item_blocks = -(-n_items // BLOCK_ITEMS)
+    user_blocks = max(-(-n_users // BLOCK_USERS), -(-pairs.count() // (BLOCK_RATINGS * item_blocks)),
+                      pairs.sparkSession.sparkContext.defaultParallelism)
     item_block = F.pmod("item", F.lit(item_blocks)).alias("item_block")
     rated = pairs.groupBy(F.col("user").alias("number"), item_block).agg(F.collect_list("item").alias("rated"))
     users = (model.users.withColumn("user_block", F.pmod("number", F.lit(user_blocks)))

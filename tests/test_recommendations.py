@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,18 @@ def test_blocks_give_the_best_of_all_products(spark, monkeypatch):
     assert {row.user for row in found} == set(range(8))
 
 
+def test_a_block_holds_few_products_at_once():
+    rng = np.random.default_rng(5)
+    users, items = (pd.DataFrame({"number": np.arange(n), "vector": list(rng.normal(size=(n, 10)))}) for n in (500, 20_000))
+    users["rated"] = None
+    tracemalloc.start()
+    found = recommendations._best_of_block(10)(users, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5000
+    assert peak < 30_000_000  # all products together take 80 MB
+
+
 def test_no_ratings_and_a_single_one(spark):
     one = spark.createDataFrame([("u", "i", 4.0)], "user_id string, item_id string, rate double")
     assert recommendations.recommend_items(spark, one).collect() == []
