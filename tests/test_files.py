@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from riverbed import session
 from riverbed.functions import parse as P
 from riverbed.operators.numbering import numbered
 from riverbed.plans.common import materialize
@@ -55,3 +56,9 @@ def test_times_are_written_in_the_session_zone(spark):
         assert df.select(P.format_time("at")).first()[0] == "2024-03-01 07:59:59"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_scratch_paths_from_a_file_uri_have_one_leading_slash(monkeypatch):
+    for root in ("file:///shared/scratch", "file:/shared/scratch", "/shared/scratch"):
+        monkeypatch.setattr(session, "scratch_root", lambda spark, root=root: root)
+        assert session.scratch_path(None, "words").startswith("/shared/scratch/words-")
