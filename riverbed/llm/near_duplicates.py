@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members = (found.groupBy("content").agg(F.min("id").alias("id"))
                .join(families, F.col("content") == F.col("node")).select("id", "content", F.col("component").alias("family")))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    sets = F.pandas_udf(_sets, SETS)("text").alias("s")
+    # a join's filter on the content would otherwise run the function a second time, in a process of its own
+    sets = F.pandas_udf(_sets, SETS).asNondeterministic()("text").alias("s")
     named = texts.join(members.select("id", "family"), "id").select("family", sets).select("family", "s.*")
     # texts that only rows without an id have are found by their content
     unnamed = (texts.where("id is null").select(sets).select("s.*")

@@ -96,6 +96,21 @@ def test_near_copies_without_an_id_are_linked(spark):
     assert sorted((r.component_id or 0, r.kept) for r in found) == [(0, True), (1, False), (1, False), (1, True)]
 
 
+def test_shingles_of_a_text_are_computed_once(spark, monkeypatch):
+    docs = table(spark, ["a b c d e f", "a b c d e f", "a b c d e f g"]).withColumn(
+        "doc_id", F.when(F.col("doc_id") != 1, F.col("doc_id")))
+    plans, checkpointed = [], near_duplicates.checkpointed
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(near_duplicates, "checkpointed", noted)
+    near_duplicates.near_duplicates(docs)
+    # once for the rows with an id, and once for those without
+    assert sum(plan.count("ArrowEvalPython [_sets(") for plan in plans) == 2
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", "other words stand here now"])
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
